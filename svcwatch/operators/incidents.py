@@ -246,3 +246,74 @@ def inject_faults(labelled: DataFrame, seed: int = 42, bounds: dict | None = Non
             for name, (lo, hi) in bounds.items()
         }
     )
+
+
+def resolve_overlaps(incidents: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """The manifest as disjoint segments, each owned by the incident that wins there.
+
+    Every start and end of a service cuts its time line into elementary
+    segments; a segment belongs to the covering incident with the greatest
+    ``(start_time, incident_id)``, the same rule as ``label_events``. An event
+    then matches at most one segment, which lets a stream join the manifest
+    without a per-event tie-break.
+    """
+    manifest = clean_manifest(incidents)
+    cuts = (
+        manifest.select("service", F.col("start_time").alias("t"))
+        .unionByName(manifest.select("service", F.col("end_time").alias("t")))
+        .distinct()
+    )
+    segments = cuts.withColumn("t_next", F.lead("t").over(Window.partitionBy("service").orderBy("t"))).filter(F.col("t_next").isNotNull())
+    segments = segments.withColumn("_bucket", _bucket_of(F.col("t"), bucket_seconds))
+    covering = bucketed_intervals(manifest, bucket_seconds).select(
+        F.col("service").alias("_m_service"), F.col("_bucket").alias("_m_bucket"), "incident_id", "anomaly_type", "start_time", "end_time", "severity"
+    )
+    joined = segments.join(
+        covering,
+        (segments["service"] == covering["_m_service"])
+        & (segments["_bucket"] == covering["_m_bucket"])
+        & (covering["start_time"] <= segments["t"])
+        & (segments["t_next"] <= covering["end_time"]),
+    )
+    winner = Window.partitionBy("service", "t").orderBy(F.col("start_time").desc(), F.col("incident_id").desc())
+    return (
+        joined.withColumn("_rank", F.row_number().over(winner))
+        .filter(F.col("_rank") == 1)
+        .select("incident_id", "service", "anomaly_type", F.col("t").alias("start_time"), F.col("t_next").alias("end_time"), "severity")
+    )
+
+
+def label_with_segments(events: DataFrame, segments: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, broadcast: bool = True) -> DataFrame:
+    """Label events against disjoint segments; works on streaming ``events``.
+
+    Each event matches at most one segment, so the result has one row per
+    input row. ``segments`` is static and bounded by the manifest.
+    """
+    seg = bucketed_intervals(segments, bucket_seconds).select(
+        F.col("service").alias("_m_service"),
+        "_bucket",
+        F.col("incident_id").alias("_m_incident_id"),
+        F.col("anomaly_type").alias("_m_anomaly_type"),
+        F.col("start_time").alias("_m_start"),
+        F.col("end_time").alias("_m_end"),
+        F.col("severity").alias("_m_severity"),
+    )
+    seg = F.broadcast(seg) if broadcast else seg
+    keyed = events.withColumn("_bucket", _bucket_of(F.col("timestamp"), bucket_seconds))
+    cond = (
+        (keyed["service"] == seg["_m_service"])
+        & (keyed["_bucket"] == seg["_bucket"])
+        & (seg["_m_start"] <= keyed["timestamp"])
+        & (keyed["timestamp"] < seg["_m_end"])
+    )
+    joined = keyed.join(seg, cond, "left")
+    matched = F.col("_m_incident_id").isNotNull()
+    out = joined.withColumns(
+        {
+            "label": F.when(matched, 1).otherwise(0).cast("int"),
+            "incident_id": F.col("_m_incident_id"),
+            "anomaly_type": F.when(matched, F.col("_m_anomaly_type")).otherwise(F.lit(NORMAL)),
+            "severity": F.col("_m_severity"),
+        }
+    )
+    return out.drop(*[c for c in out.columns if c.startswith("_")])
