@@ -120,3 +120,24 @@ def default_truth(events: DataFrame) -> DataFrame:
             "anomaly_type": F.lit(NORMAL),
         }
     )
+
+
+def catalog_coverage(telemetry: DataFrame, incidents: DataFrame, services: DataFrame) -> DataFrame:
+    """Service names used by telemetry or incidents, and whether the catalog knows them.
+
+    One row per distinct service string (exactly as written) with its
+    telemetry row count, incident row count and ``in_catalog``. Spelling
+    variants such as upper-cased names or surrounding spaces show up as
+    names outside the catalog. Both counts are partial aggregations; the
+    catalog side is a distinct list of names joined on the service key.
+    """
+    events = telemetry.filter(F.col("service").isNotNull()).groupBy("service").agg(F.count(F.lit(1)).alias("telemetry_rows"))
+    manifest = incidents.filter(F.col("service").isNotNull()).groupBy("service").agg(F.count(F.lit(1)).alias("incident_rows"))
+    catalog = services.select("service").distinct().withColumn("in_catalog", F.lit(True))
+    used = events.join(manifest, "service", "full_outer")
+    return used.join(catalog, "service", "left").select(
+        "service",
+        F.coalesce(F.col("telemetry_rows"), F.lit(0)).cast("bigint").alias("telemetry_rows"),
+        F.coalesce(F.col("incident_rows"), F.lit(0)).cast("bigint").alias("incident_rows"),
+        F.coalesce(F.col("in_catalog"), F.lit(False)).alias("in_catalog"),
+    )

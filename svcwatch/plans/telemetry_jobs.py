@@ -184,3 +184,8 @@ def default_truth_job(spark: SparkSession, root: str) -> DataFrame:
         "feed_offset", "event_seq", "timestamp", "service", "event_type", "response_time_ms", "cpu_usage",
         "memory_usage", "status_code", "log_level", "label", "incident_id", "anomaly_type",
     )
+
+
+def catalog_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Service names of telemetry and incidents checked against the service catalog."""
+    return quality.catalog_coverage(telemetry(spark, root), incidents(spark, root), read_table(spark, root, "services"))

@@ -193,3 +193,11 @@ DEFAULT_TRUTH_SQL = "WITH " + _PARSED + "," + _ERRORS.format(source="parsed") +
 SELECT feed_offset, event_seq, "timestamp", service, event_type, response_time_ms, cpu_usage, memory_usage,
        status_code, log_level, 0::INTEGER AS label, NULL::VARCHAR AS incident_id, 'normal' AS anomaly_type
 FROM errs WHERE len(errors) = 0"""
+
+CATALOG_COVERAGE_SQL = """
+WITH t AS (SELECT service, count(*)::BIGINT AS telemetry_rows FROM telemetry WHERE service IS NOT NULL GROUP BY service),
+     i AS (SELECT service, count(*)::BIGINT AS incident_rows FROM incidents WHERE service IS NOT NULL GROUP BY service),
+     u AS (SELECT coalesce(t.service, i.service) AS service, coalesce(telemetry_rows, 0)::BIGINT AS telemetry_rows,
+                  coalesce(incident_rows, 0)::BIGINT AS incident_rows
+           FROM t FULL OUTER JOIN i ON t.service = i.service)
+SELECT u.*, u.service IN (SELECT service FROM services WHERE service IS NOT NULL) AS in_catalog FROM u"""

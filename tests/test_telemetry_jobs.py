@@ -26,6 +26,7 @@ CASES = [
     ("incident_split_audit_job", "INCIDENT_SPLIT_AUDIT_SQL", 0),
     ("parse_json_events_job", "PARSE_JSON_EVENTS_SQL", 1e-12),
     ("default_truth_job", "DEFAULT_TRUTH_SQL", 1e-12),
+    ("catalog_coverage_job", "CATALOG_COVERAGE_SQL", 0),
 ]
 
 
