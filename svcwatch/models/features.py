@@ -18,9 +18,10 @@ from svcwatch.operators.windows import check_features
 def category_stages(columns, prefix: str = "") -> list:
     """Indexers and one encoder for ``columns``; unseen values encode as all zeros.
 
-    Vocabularies are sorted ascending by exact string. ``handleInvalid='keep'``
-    gives unseen values the extra last index, and ``dropLast`` removes that
-    slot, so an unseen value becomes a vector of zeros.
+    Vocabularies are sorted ascending by exact string. The indexer's
+    ``handleInvalid='keep'`` gives unseen values the extra last index, and the
+    encoder's ``dropLast`` removes that slot, so an unseen value becomes a
+    vector of zeros.
     """
     columns = list(columns)
     indexers = [
@@ -31,7 +32,6 @@ def category_stages(columns, prefix: str = "") -> list:
         inputCols=[f"{prefix}{c}_idx" for c in columns],
         outputCols=[f"{prefix}{c}_vec" for c in columns],
         dropLast=True,
-        handleInvalid="keep",
     )
     return indexers + [encoder]
 
