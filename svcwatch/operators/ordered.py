@@ -52,25 +52,27 @@ def running_sums(
     return out.drop("_slice", *[f"_loc_{v}" for v in value_cols], *[f"_off_{v}" for v in value_cols])
 
 
-def distinct_values_at_ranks(values: DataFrame, col: str, ranks) -> dict[int, object]:
-    """The values at zero-based ``ranks`` among the distinct values of ``col``.
+def ranked_slices(values: DataFrame, col: str) -> tuple[DataFrame, list[tuple[int, int, int]]]:
+    """Distinct values of ``col`` range-partitioned into written slices.
 
-    Distinct values are range-partitioned, each slice is counted, and only the
-    slices that hold a wanted rank are sorted to find it. Only the per-slice
-    counts and the wanted values reach the driver.
+    Returns the slices and, per non-empty slice in order, ``(slice, first
+    rank, size)``. Only these per-slice counts reach the driver.
     """
-    ranks = sorted(set(int(r) for r in ranks))
     distinct = values.select(col).filter(F.col(col).isNotNull()).distinct()
     n = _partitions(values, None)
     sliced = materialize(distinct.repartitionByRange(n, F.col(col)).withColumn("_slice", F.spark_partition_id()), "ranks")
     counts = {r["_slice"]: r["n"] for r in sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("n")).collect()}
-    result = {}
-    offset = 0
-    starts = []
+    starts, offset = [], 0
     for s in sorted(counts):
         starts.append((s, offset, counts[s]))
         offset += counts[s]
-    for rank in ranks:
+    return sliced, starts
+
+
+def values_at_ranks(sliced: DataFrame, starts, col: str, ranks) -> dict[int, object]:
+    """The values at zero-based ``ranks``; only the slices holding them are sorted."""
+    result = {}
+    for rank in sorted(set(int(r) for r in ranks)):
         for s, first, size in starts:
             if first <= rank < first + size:
                 row = sliced.filter(F.col("_slice") == s).select(col).orderBy(col).offset(rank - first).limit(1).collect()
@@ -79,6 +81,12 @@ def distinct_values_at_ranks(values: DataFrame, col: str, ranks) -> dict[int, ob
     return result
 
 
+def distinct_values_at_ranks(values: DataFrame, col: str, ranks) -> dict[int, object]:
+    """The values at zero-based ``ranks`` among the distinct values of ``col``."""
+    sliced, starts = ranked_slices(values, col)
+    return values_at_ranks(sliced, starts, col, ranks)
+
+
 def count_distinct(values: DataFrame, col: str) -> int:
     """Number of distinct non-null values of ``col``."""
     return values.select(col).filter(F.col(col).isNotNull()).distinct().count()

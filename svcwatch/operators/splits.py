@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from svcwatch.operators.ordered import count_distinct, distinct_values_at_ranks
+from svcwatch.operators.ordered import ranked_slices, values_at_ranks
 
 
 class SplitError(ValueError):
@@ -45,9 +45,10 @@ def split_ranks(n: int, train_fraction: float, validation_fraction: float, clamp
 def cut_times(df: DataFrame, time_col: str, train_fraction: float, validation_fraction: float, clamp: bool):
     """The first validation time and the first test time."""
     check_fractions(train_fraction, validation_fraction)
-    n = count_distinct(df, time_col)
+    sliced, starts = ranked_slices(df, time_col)
+    n = sum(size for _, _, size in starts)
     a, b = split_ranks(n, train_fraction, validation_fraction, clamp)
-    values = distinct_values_at_ranks(df, time_col, [a, b])
+    values = values_at_ranks(sliced, starts, time_col, [a, b])
     return values[a], values[b]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from svcwatch.operators import incidents as inc
 from svcwatch.operators import quality, splits, windows
 from svcwatch.schemas import WINDOW_FEATURES
-from svcwatch.session import new_work_dir
+from svcwatch.session import materialize, new_work_dir
 from svcwatch.sources.feed import parse_json_events
 from svcwatch.sources.tables import read_table
 from svcwatch.sources.telemetry import load_telemetry
@@ -38,14 +38,22 @@ def labelled_events(spark: SparkSession, root: str) -> DataFrame:
     return inc.label_events(valid_telemetry(spark, root), incidents(spark, root))
 
 
+def labelled_events_table(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled events written once, so that later steps scan them instead of recomputing the dedup shuffle and the join."""
+    return materialize(labelled_events(spark, root), "labelled-events")
+
+
 def labelled_windows(spark: SparkSession, root: str, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
-    return windows.build_labelled_windows(labelled_events(spark, root), window_seconds)
+    """Labelled windows; features and truth both read the written labelled events."""
+    return windows.build_labelled_windows(labelled_events_table(spark, root), window_seconds)
 
 
 def split_windows(
     spark: SparkSession, root: str, window_seconds: int = DEFAULT_WINDOW_SECONDS, train_fraction: float = 0.6, validation_fraction: float = 0.2
 ) -> DataFrame:
-    return splits.temporal_split(labelled_windows(spark, root, window_seconds), train_fraction, validation_fraction)
+    """Labelled windows (written once) with their chronological split."""
+    lw = materialize(labelled_windows(spark, root, window_seconds), "labelled-windows")
+    return splits.temporal_split(lw, train_fraction, validation_fraction)
 
 
 def load_telemetry_job(spark: SparkSession, root: str) -> DataFrame:
@@ -141,7 +149,7 @@ def temporal_split_job(spark: SparkSession, root: str, window_seconds: int = DEF
 
 def event_split_job(spark: SparkSession, root: str) -> DataFrame:
     """Split of each labelled event, without clamps."""
-    return splits.event_split(labelled_events(spark, root)).select("event_seq", "timestamp", "split")
+    return splits.event_split(labelled_events_table(spark, root)).select("event_seq", "timestamp", "split")
 
 
 def normal_training_rows_job(spark: SparkSession, root: str, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
@@ -158,6 +166,7 @@ def incident_split_audit_job(spark: SparkSession, root: str, window_seconds: int
     """Incidents per split and type, with the number crossing a cut."""
     windows_df = labelled_windows(spark, root, window_seconds)
     cut1, cut2 = splits.cut_times(windows_df, "window_start", 0.6, 0.2, clamp=True)
+    # Only the two cut times leave the cluster.
     return inc.incident_split_audit(incidents(spark, root), cut1, cut2)
 
 
