@@ -251,21 +251,30 @@ def inject_faults(labelled: DataFrame, seed: int = 42, bounds: dict | None = Non
 def resolve_overlaps(incidents: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """The manifest as disjoint segments, each owned by the incident that wins there.
 
-    Every start and end of a service cuts its time line into elementary
-    segments; a segment belongs to the covering incident with the greatest
-    ``(start_time, incident_id)``, the same rule as ``label_events``. An event
-    then matches at most one segment, which lets a stream join the manifest
-    without a per-event tie-break.
+    Within each (service, time bucket), every incident start and end and the
+    bucket edges cut the time line into elementary segments; a segment
+    belongs to the covering incident with the greatest
+    ``(start_time, incident_id)``, the same rule as ``label_events``. Cutting
+    per bucket keeps every sort bounded by one bucket, even for a service
+    with a large share of the incidents. An event then matches at most one
+    segment, which lets a stream join the manifest without a per-event
+    tie-break.
     """
-    manifest = clean_manifest(incidents)
+    width = F.expr(f"INTERVAL {int(bucket_seconds)} SECONDS")
+    pieces = bucketed_intervals(clean_manifest(incidents), bucket_seconds).withColumn(
+        "_b_start", F.timestamp_micros(F.col("_bucket") * F.lit(int(bucket_seconds) * 1_000_000))
+    )
+    pieces = pieces.withColumns(
+        {"_lo": F.greatest("start_time", "_b_start"), "_hi": F.least("end_time", F.col("_b_start") + width)}
+    )
     cuts = (
-        manifest.select("service", F.col("start_time").alias("t"))
-        .unionByName(manifest.select("service", F.col("end_time").alias("t")))
+        pieces.select("service", "_bucket", F.col("_lo").alias("t"))
+        .unionByName(pieces.select("service", "_bucket", F.col("_hi").alias("t")))
         .distinct()
     )
-    segments = cuts.withColumn("t_next", F.lead("t").over(Window.partitionBy("service").orderBy("t"))).filter(F.col("t_next").isNotNull())
-    segments = segments.withColumn("_bucket", _bucket_of(F.col("t"), bucket_seconds))
-    covering = bucketed_intervals(manifest, bucket_seconds).select(
+    following = Window.partitionBy("service", "_bucket").orderBy("t")
+    segments = cuts.withColumn("t_next", F.lead("t").over(following)).filter(F.col("t_next").isNotNull())
+    covering = pieces.select(
         F.col("service").alias("_m_service"), F.col("_bucket").alias("_m_bucket"), "incident_id", "anomaly_type", "start_time", "end_time", "severity"
     )
     joined = segments.join(
@@ -275,7 +284,7 @@ def resolve_overlaps(incidents: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_
         & (covering["start_time"] <= segments["t"])
         & (segments["t_next"] <= covering["end_time"]),
     )
-    winner = Window.partitionBy("service", "t").orderBy(F.col("start_time").desc(), F.col("incident_id").desc())
+    winner = Window.partitionBy("service", "_bucket", "t").orderBy(F.col("start_time").desc(), F.col("incident_id").desc())
     return (
         joined.withColumn("_rank", F.row_number().over(winner))
         .filter(F.col("_rank") == 1)
@@ -283,11 +292,15 @@ def resolve_overlaps(incidents: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_
     )
 
 
-def label_with_segments(events: DataFrame, segments: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, broadcast: bool = True) -> DataFrame:
+def label_with_segments(
+    events: DataFrame, segments: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """Label events against disjoint segments; works on streaming ``events``.
 
     Each event matches at most one segment, so the result has one row per
-    input row. ``segments`` is static and bounded by the manifest.
+    input row. ``segments`` is static; it is broadcast only when its counted
+    bucketed size is within ``broadcast_rows``, otherwise the join shuffles
+    on the bucket key.
     """
     seg = bucketed_intervals(segments, bucket_seconds).select(
         F.col("service").alias("_m_service"),
@@ -298,7 +311,7 @@ def label_with_segments(events: DataFrame, segments: DataFrame, bucket_seconds:
         F.col("end_time").alias("_m_end"),
         F.col("severity").alias("_m_severity"),
     )
-    seg = F.broadcast(seg) if broadcast else seg
+    seg = _maybe_broadcast(seg, broadcast_rows)
     keyed = events.withColumn("_bucket", _bucket_of(F.col("timestamp"), bucket_seconds))
     cond = (
         (keyed["service"] == seg["_m_service"])
