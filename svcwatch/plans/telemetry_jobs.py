@@ -1,7 +1,7 @@
 """Jobs over raw telemetry, the incident manifest and the JSON feed.
 
 Each job takes a session and the folder holding the tables and returns a
-DataFrame; nothing is collected to the driver except the two split cut times.
+DataFrame; only counts and the two split cut times reach the driver.
 """
 
 from __future__ import annotations
