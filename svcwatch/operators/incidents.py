@@ -330,3 +330,32 @@ def label_with_segments(
         }
     )
     return out.drop(*[c for c in out.columns if c.startswith("_")])
+
+
+def incident_coverage(labelled: DataFrame, incidents: DataFrame, window_seconds: int = 60) -> DataFrame:
+    """Per valid manifest incident: events it labels and windows those events fall in.
+
+    An incident whose service is spelled differently from the telemetry, or
+    whose interval misses every event, labels nothing and shows zero events.
+    Events are counted after overlaps are settled, so an event counts for the
+    one incident that labels it. The per-incident counts are a partial
+    aggregation over labelled events only, joined to the manifest.
+    """
+    d = int(window_seconds) * 1_000_000
+    micros = F.unix_micros("timestamp")
+    per = (
+        labelled.filter(F.col("label") == 1)
+        .withColumn("_w", micros - F.pmod(micros, F.lit(d)))
+        .groupBy("incident_id")
+        .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("_w").alias("windows"))
+    )
+    manifest = clean_manifest(incidents)
+    return manifest.join(per, "incident_id", "left").select(
+        "incident_id",
+        "service",
+        "anomaly_type",
+        "start_time",
+        "end_time",
+        F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events"),
+        F.coalesce(F.col("windows"), F.lit(0)).cast("bigint").alias("windows"),
+    )

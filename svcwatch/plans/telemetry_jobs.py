@@ -198,3 +198,8 @@ def default_truth_job(spark: SparkSession, root: str) -> DataFrame:
 def catalog_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     """Service names of telemetry and incidents checked against the service catalog."""
     return quality.catalog_coverage(telemetry(spark, root), incidents(spark, root), read_table(spark, root, "services"))
+
+
+def incident_coverage_job(spark: SparkSession, root: str, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """Events and windows labelled by each valid manifest incident."""
+    return inc.incident_coverage(labelled_events(spark, root), incidents(spark, root), window_seconds)

@@ -201,3 +201,13 @@ WITH t AS (SELECT service, count(*)::BIGINT AS telemetry_rows FROM telemetry WHE
                   coalesce(incident_rows, 0)::BIGINT AS incident_rows
            FROM t FULL OUTER JOIN i ON t.service = i.service)
 SELECT u.*, u.service IN (SELECT service FROM services WHERE service IS NOT NULL) AS in_catalog FROM u"""
+
+INCIDENT_COVERAGE_SQL = "WITH " + _LABELLED + """,
+per AS (
+  SELECT incident_id, count(*) AS events,
+         count(DISTINCT epoch_us("timestamp") - (((epoch_us("timestamp") % 60000000) + 60000000) % 60000000)) AS windows
+  FROM labelled WHERE label = 1 GROUP BY incident_id
+)
+SELECT m.incident_id, m.service, m.anomaly_type, m.start_time, m.end_time,
+       coalesce(p.events, 0)::BIGINT AS events, coalesce(p.windows, 0)::BIGINT AS windows
+FROM manifest m LEFT JOIN per p USING (incident_id)"""

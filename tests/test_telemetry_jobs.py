@@ -27,6 +27,7 @@ CASES = [
     ("parse_json_events_job", "PARSE_JSON_EVENTS_SQL", 1e-12),
     ("default_truth_job", "DEFAULT_TRUTH_SQL", 1e-12),
     ("catalog_coverage_job", "CATALOG_COVERAGE_SQL", 0),
+    ("incident_coverage_job", "INCIDENT_COVERAGE_SQL", 0),
 ]
 
 
