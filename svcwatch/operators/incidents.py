@@ -69,41 +69,14 @@ def label_events(
 ) -> DataFrame:
     """Attach ``label``, ``incident_id``, ``anomaly_type`` and ``severity`` to each event.
 
-    ``events`` must hold one row per ``event_seq``. When several incidents
-    contain an event, the one with the greatest ``(start_time, incident_id)``
-    wins, so an overlapping manifest never duplicates an event. Unmatched
-    events get label 0, a null incident, type ``normal`` and null severity.
+    When several incidents contain an event, the one with the greatest
+    ``(start_time, incident_id)`` wins, so an overlapping manifest never
+    duplicates an event. Overlaps are settled once on the manifest (see
+    ``resolve_overlaps``), so each event matches at most one segment and no
+    per-event sort is needed. Unmatched events get label 0, a null incident,
+    type ``normal`` and null severity. Works on batch and streaming events.
     """
-    manifest = bucketed_intervals(clean_manifest(incidents), bucket_seconds).select(
-        F.col("service").alias("_m_service"),
-        "_bucket",
-        F.col("incident_id").alias("_m_incident_id"),
-        F.col("anomaly_type").alias("_m_anomaly_type"),
-        F.col("start_time").alias("_m_start"),
-        F.col("end_time").alias("_m_end"),
-        F.col("severity").alias("_m_severity"),
-    )
-    manifest = _maybe_broadcast(manifest, broadcast_rows)
-    keyed = events.withColumn("_bucket", _bucket_of(F.col("timestamp"), bucket_seconds))
-    cond = (
-        (keyed["service"] == manifest["_m_service"])
-        & (keyed["_bucket"] == manifest["_bucket"])
-        & (manifest["_m_start"] <= keyed["timestamp"])
-        & (keyed["timestamp"] < manifest["_m_end"])
-    )
-    joined = keyed.join(manifest, cond, "left")
-    winner = Window.partitionBy("event_seq").orderBy(F.col("_m_start").desc_nulls_last(), F.col("_m_incident_id").desc_nulls_last())
-    joined = joined.withColumn("_rank", F.row_number().over(winner)).filter(F.col("_rank") == 1)
-    matched = F.col("_m_incident_id").isNotNull()
-    out = joined.withColumns(
-        {
-            "label": F.when(matched, 1).otherwise(0).cast("int"),
-            "incident_id": F.col("_m_incident_id"),
-            "anomaly_type": F.when(matched, F.col("_m_anomaly_type")).otherwise(F.lit(NORMAL)),
-            "severity": F.col("_m_severity"),
-        }
-    )
-    return out.drop(*[c for c in out.columns if c.startswith("_")])
+    return label_with_segments(events, resolve_overlaps(incidents, bucket_seconds), bucket_seconds, broadcast_rows)
 
 
 def incident_conflicts(incidents: DataFrame, gap_seconds: int = 60, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
