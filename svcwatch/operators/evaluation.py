@@ -325,3 +325,21 @@ def alert_feed(predictions: DataFrame, run_id: int, show_truth: bool = False) ->
     if show_truth:
         cols += ["anomaly_label", "incident_id", "anomaly_type"]
     return alerts.select(*cols).orderBy(F.col("window_end").desc(), F.col("service").asc())
+
+
+def score_timeline(predictions: DataFrame, services=None) -> DataFrame:
+    """Mean score per run and window end, by service.
+
+    With ``services`` given, one column per listed service (a pivot with
+    fixed values, so no extra pass to find them). Without it, one
+    ``mean_score_by_service`` map per row, which stays narrow however many
+    services there are. Both are partial aggregations keyed by
+    ``(run_id, window_end, service)``.
+    """
+    per = predictions.groupBy("run_id", "window_end", "service").agg(F.avg("anomaly_score").alias("mean_score"))
+    if services is not None:
+        wide = per.groupBy("run_id", "window_end").pivot("service", list(services)).agg(F.first("mean_score"))
+        return wide
+    return per.groupBy("run_id", "window_end").agg(
+        F.map_from_entries(F.collect_list(F.struct("service", "mean_score"))).alias("mean_score_by_service")
+    )

@@ -215,3 +215,9 @@ def validate_run_configs_job(spark: SparkSession, root: str, output_path: str |
     table = runs(spark, root)
     configs.write_valid_configs(table, output_path or new_work_dir(spark, "run-configs"))
     return configs.validate_run_configs(table)
+
+
+def score_timeline_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mean test score per run and window end, by service."""
+    _, preds, _ = predictions(spark, root)
+    return ev.score_timeline(preds)

@@ -260,3 +260,15 @@ def test_truth_columns_are_refused_as_features(spark):
     df = spark.createDataFrame([(at(0), "a", 1)], "window_start timestamp, service string, anomaly_label int")
     with pytest.raises(TruthAsFeatureError):
         select_features(df, ("service", "anomaly_label"))
+
+
+def test_score_timeline_means_by_service(spark):
+    preds = spark.createDataFrame(
+        [(1, at(30), "a", 0.2), (1, at(30), "a", 0.4), (1, at(30), "b", 0.9), (1, at(60), "a", 0.1), (2, at(30), "a", 0.5)],
+        "run_id long, window_end timestamp, service string, anomaly_score double",
+    )
+    rows = {(r.run_id, r.window_end): r.mean_score_by_service for r in ev.score_timeline(preds).collect()}
+    assert rows[(1, at(30))] == {"a": pytest.approx(0.3), "b": 0.9}
+    assert rows[(1, at(60))] == {"a": 0.1} and rows[(2, at(30))] == {"a": 0.5}
+    wide = {(r.run_id, r.window_end): (r.a, r.b) for r in ev.score_timeline(preds, ["a", "b"]).collect()}
+    assert wide[(1, at(60))] == (0.1, None)
