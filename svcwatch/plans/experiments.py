@@ -160,6 +160,7 @@ def detection_study(
     window_lengths=STUDY_WINDOWS,
     base: ExperimentConfig = ExperimentConfig(),
     parallelism: int = 2,
+    study_id: str = "study",
 ) -> DataFrame:
     """Every seed times (each window length plus individual events) times both models.
 
@@ -195,9 +196,8 @@ def detection_study(
     for r in results[1:]:
         all_runs = all_runs.unionByName(r)
     all_runs = materialize(all_runs, "study-runs")
-    study_id = F.lit("study")
-    write_study(all_runs.withColumn("study_id", study_id), f"{output_dir}/all_runs")
-    keyed = all_runs.withColumn("study_id", study_id).withColumn("false_positive_rate", F.col("false_positive_rate"))
+    keyed = all_runs.withColumn("study_id", F.lit(study_id))
+    write_study(keyed, f"{output_dir}/all_runs")
     studies.window_study_summary(keyed).write.mode("overwrite").parquet(f"{output_dir}/window_summary")
     studies.event_study_summary(keyed).write.mode("overwrite").parquet(f"{output_dir}/event_summary")
     return all_runs

@@ -32,9 +32,12 @@ def _convert(field: str, kind: str) -> Column:
         integral = F.when(as_double == F.floor(as_double), as_double.try_cast("int"))
         return F.coalesce(as_int, integral)
     if kind == "timestamp":
-        # ISO text: 'Z' or an offset is converted to UTC, no zone is read in
-        # the session zone (UTC), and a space may replace the 'T'.
-        return text.try_cast("timestamp")
+        # ISO text: 'Z' or an offset is converted to UTC, and a space may
+        # replace the 'T'. Text without a zone is UTC whatever the session
+        # time zone, so 'Z' is appended to it before the cast.
+        trimmed = F.trim(text)
+        has_zone = trimmed.rlike(r"(?i)\d{2}:\d{2}(:\d{2}(\.\d*)?)?\s*(z|[+-]\d{2}(:?\d{2})?)$")
+        return F.when(has_zone, trimmed).otherwise(F.concat(trimmed, F.lit("Z"))).try_cast("timestamp")
     return text.try_cast(kind)
 
 
