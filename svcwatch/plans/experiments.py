@@ -75,6 +75,19 @@ def _isolation(config: ExperimentConfig) -> IsolationSettings:
     return IsolationSettings(num_trees=config.num_trees, contamination=config.contamination, seed=config.seed)
 
 
+def _fit_both(fit_forest, fit_isolation) -> dict:
+    """Fit both detectors at once.
+
+    The fits are independent Spark jobs over the same training rows; the
+    forest runs many small per-level stages, so submitting the isolation
+    forest beside it keeps the cluster busy instead of idling between them.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        forest = pool.submit(fit_forest)
+        isolation = pool.submit(fit_isolation)
+        return {"random_forest": forest.result(), "isolation_forest": isolation.result()}
+
+
 def _score_rows(scored: DataFrame, run_id: int) -> DataFrame:
     return scored.select(F.lit(run_id).cast("bigint").alias("run_id"), *[c for c in ev.SCORE_COLUMNS if c != "run_id"])
 
@@ -118,11 +131,12 @@ def window_experiment(
     train = split.filter(F.col("split") == "train")
     holdout = split.filter(F.col("split") != "train")
     keys = ["window_start", "service"]
-    forest = fit_forest_detector(train, ["service"], list(WINDOW_MEASURES), "anomaly_label", keys, config.window_seconds, _forest(config))
-    isolation = fit_isolation_detector(
-        train, splits.normal_training_rows(split), ["service"], list(WINDOW_MEASURES), keys, config.window_seconds, _isolation(config)
+    detectors = _fit_both(
+        lambda: fit_forest_detector(train, ["service"], list(WINDOW_MEASURES), "anomaly_label", keys, config.window_seconds, _forest(config)),
+        lambda: fit_isolation_detector(
+            train, splits.normal_training_rows(split), ["service"], list(WINDOW_MEASURES), keys, config.window_seconds, _isolation(config)
+        ),
     )
-    detectors = {"random_forest": forest, "isolation_forest": isolation}
     scored = {m: d.score(holdout) for m, d in detectors.items()}
     metrics, predictions, thresholds = _evaluate(spark, scored)
     if output_dir is not None and save_detectors:
@@ -140,10 +154,12 @@ def event_experiment(spark: SparkSession, labelled_events: DataFrame, config: Ex
     holdout = split.filter(F.col("split") != "train")
     keys = ["event_seq"]
     cats, nums = list(EVENT_CATEGORICAL_FEATURES), list(EVENT_NUMERIC_FEATURES)
-    forest = fit_forest_detector(train, cats, nums, "label", keys, None, _forest(config))
     fit_rows = train.filter(F.col("label") == 0)
-    isolation = fit_isolation_detector(train, fit_rows, cats, nums, keys, None, _isolation(config))
-    scored = {"random_forest": forest.score(holdout), "isolation_forest": isolation.score(holdout)}
+    detectors = _fit_both(
+        lambda: fit_forest_detector(train, cats, nums, "label", keys, None, _forest(config)),
+        lambda: fit_isolation_detector(train, fit_rows, cats, nums, keys, None, _isolation(config)),
+    )
+    scored = {m: d.score(holdout) for m, d in detectors.items()}
     metrics, predictions, _ = _evaluate(spark, scored)
     return _write_outputs(metrics, predictions, config, output_dir)
 
