@@ -309,6 +309,49 @@ def alert_kpis(predictions: DataFrame, kept: DataFrame) -> DataFrame:
     return out.select("run_id", *[F.col(c).cast("bigint") for c in cols])
 
 
+def service_tier_alerts(predictions: DataFrame, services: DataFrame) -> DataFrame:
+    """Per run, catalog tier and owner team: services, windows, alerts and incidents alerted.
+
+    Services match the catalog by their name as written; windows of names the
+    catalog lacks are kept under ``catalogued`` false with no tier or team, so
+    every decided window is counted once. A service listed more than once in
+    the catalog takes its smallest tier and team name. Window counts are
+    partial aggregates per ``(run, service)`` before the catalog join, so the
+    join sees runs x services rows, not windows; alerted incidents are a
+    distinct ``(run, service, incident)`` list, exact even if an incident
+    spans services.
+    """
+    flagged = F.col("prediction") == 1
+    per_service = predictions.groupBy("run_id", "service").agg(
+        F.count(F.lit(1)).alias("completed_windows"),
+        F.count_if(flagged).alias("alerts"),
+        F.count_if(_positive()).alias("anomalous_windows"),
+    )
+    alerted = predictions.filter(flagged & F.col("incident_id").isNotNull()).select("run_id", "service", "incident_id").distinct()
+    catalog = services.filter(F.col("service").isNotNull()).groupBy("service").agg(
+        F.min("tier").alias("tier"), F.min("owner_team").alias("owner_team"), F.lit(True).alias("catalogued")
+    )
+    keys = ["run_id", "tier", "owner_team", "catalogued"]
+
+    def placed(df: DataFrame) -> DataFrame:
+        return df.join(catalog, "service", "left").withColumn("catalogued", F.coalesce(F.col("catalogued"), F.lit(False)))
+
+    counts = placed(per_service).groupBy(*keys).agg(
+        F.count_distinct("service").alias("services"),
+        F.sum("completed_windows").alias("completed_windows"),
+        F.sum("alerts").alias("alerts"),
+        F.sum("anomalous_windows").alias("anomalous_windows"),
+    )
+    incidents = placed(alerted).groupBy(*keys).agg(F.count_distinct("incident_id").alias("incidents_alerted"))
+    out = counts.join(incidents, [counts[k].eqNullSafe(incidents[k]) for k in keys], "left")
+    cols = ["services", "completed_windows", "alerts", "anomalous_windows"]
+    return out.select(
+        *[counts[k] for k in keys],
+        *[counts[c].cast("bigint").alias(c) for c in cols],
+        F.coalesce(incidents["incidents_alerted"], F.lit(0)).cast("bigint").alias("incidents_alerted"),
+    )
+
+
 def public_alerts(predictions: DataFrame) -> DataFrame:
     """Decisions without truth columns, with a text label."""
     label = F.when(F.col("prediction") == 1, F.lit("ANOMALOUS")).otherwise(F.lit("NORMAL"))

@@ -221,3 +221,9 @@ def score_timeline_job(spark: SparkSession, root: str) -> DataFrame:
     """Mean test score per run and window end, by service."""
     _, preds, _ = predictions(spark, root)
     return ev.score_timeline(preds)
+
+
+def service_tier_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Alert counts of each run per catalog tier and owner team."""
+    _, preds, _ = predictions(spark, root)
+    return ev.service_tier_alerts(preds, read_table(spark, root, "services"))

@@ -194,6 +194,21 @@ SELECT k.run_id, count(p.run_id)::BIGINT AS completed_windows, count_if(p.predic
        count_if(p.anomaly_label = 1)::BIGINT AS anomalous_windows
 FROM kept k LEFT JOIN pred p USING (run_id) GROUP BY k.run_id"""
 
+SERVICE_TIER_ALERTS_SQL = "WITH " + _THRESHOLDS + """,
+cat AS (
+  SELECT service, min(tier) AS tier, min(owner_team) AS owner_team
+  FROM services WHERE service IS NOT NULL GROUP BY service
+),
+placed AS (
+  SELECT p.*, c.tier, c.owner_team, c.service IS NOT NULL AS catalogued
+  FROM pred p LEFT JOIN cat c ON p.service = c.service
+)
+SELECT run_id, tier, owner_team, catalogued, count(DISTINCT service)::BIGINT AS services,
+       count(*)::BIGINT AS completed_windows, count_if(prediction = 1)::BIGINT AS alerts,
+       count_if(anomaly_label = 1)::BIGINT AS anomalous_windows,
+       count(DISTINCT incident_id) FILTER (WHERE prediction = 1)::BIGINT AS incidents_alerted
+FROM placed GROUP BY run_id, tier, owner_team, catalogued"""
+
 PUBLIC_ALERTS_SQL = "WITH " + _THRESHOLDS + """
 SELECT run_id, window_start, window_end, service, model, anomaly_score, threshold, prediction,
        CASE WHEN prediction = 1 THEN 'ANOMALOUS' ELSE 'NORMAL' END AS label

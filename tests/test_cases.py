@@ -272,3 +272,32 @@ def test_score_timeline_means_by_service(spark):
     assert rows[(1, at(60))] == {"a": 0.1} and rows[(2, at(30))] == {"a": 0.5}
     wide = {(r.run_id, r.window_end): (r.a, r.b) for r in ev.score_timeline(preds, ["a", "b"]).collect()}
     assert wide[(1, at(60))] == (0.1, None)
+
+
+def test_service_tier_alerts_group_by_catalog(spark):
+    preds = spark.createDataFrame(
+        [
+            (1, "a", "I1", 1, 1),
+            (1, "a", "I1", 1, 1),
+            (1, "a", None, 0, 0),
+            (1, "b", "I2", 1, 0),
+            (1, " a", "I3", 1, 1),
+            (1, None, None, 1, 0),
+            (2, "c", "I4", 0, 1),
+        ],
+        "run_id long, service string, incident_id string, anomaly_label int, prediction int",
+    )
+    # "a" is listed twice and "c" has no owner team; " a" is a spelling variant outside the catalog.
+    catalog = spark.createDataFrame(
+        [("a", "critical", "core"), ("a", "standard", "core"), ("b", "critical", "core"), ("c", "batch", None)],
+        "service string, tier string, owner_team string",
+    )
+    rows = {
+        (r.run_id, r.tier, r.owner_team, r.catalogued): (r.services, r.completed_windows, r.alerts, r.anomalous_windows, r.incidents_alerted)
+        for r in ev.service_tier_alerts(preds, catalog).collect()
+    }
+    assert rows == {
+        (1, "critical", "core", True): (2, 4, 2, 3, 1),
+        (1, None, None, False): (1, 2, 1, 2, 1),
+        (2, "batch", None, True): (1, 1, 1, 0, 1),
+    }

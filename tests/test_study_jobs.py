@@ -19,6 +19,7 @@ CASES = [
     ("evaluate_runs_job", "EVALUATE_RUNS_SQL"),
     ("refresh_study_metrics_job", "REFRESH_STUDY_METRICS_SQL"),
     ("alert_kpis_job", "ALERT_KPIS_SQL"),
+    ("service_tier_alerts_job", "SERVICE_TIER_ALERTS_SQL"),
     ("public_alerts_job", "PUBLIC_ALERTS_SQL"),
     ("alert_feed_job", "ALERT_FEED_SQL"),
     ("stack_runs_job", "STACK_RUNS_SQL"),
