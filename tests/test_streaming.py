@@ -85,3 +85,22 @@ def test_feed_ingestion_appends_each_event_once_across_restarts(spark, odd):
     assert accepted.select("event_seq", "feed_offset").exceptAll(first_offsets).count() == 0
     quarantine = spark.read.parquet(f"{work}/out/quarantine")
     assert quarantine.count() == decisions.filter(~F.col("accepted")).count()
+
+
+def test_large_slices_stage_as_several_files_read_one_slice_per_trigger(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/telemetry.parquet")
+    work = new_work_dir(spark, "test-staging")
+    total = raw.count()
+    plan = replay.slice_plan(raw, 4, rows_per_file=max(1, total // 12))
+    assert plan.files_per_slice >= 3 and len(plan.bounds) == 3
+    replay.stage_slices(raw, f"{work}/input", plan.bounds, files_per_slice=plan.files_per_slice)
+    staged = spark.read.parquet(f"{work}/input")
+    assert len(staged.inputFiles()) == 4 * plan.files_per_slice
+    assert staged.exceptAll(raw).count() == 0 and raw.exceptAll(staged).count() == 0
+    sw.start_window_stream(spark, f"{work}/input", f"{work}/out", files_per_trigger=plan.files_per_slice)
+    flushed, _ = sw.flush_windows(spark, raw, f"{work}/out")
+    everything = spark.read.parquet(f"{work}/out/emitted").unionByName(flushed)
+    assert everything.count() == everything.select("window_start", "service").distinct().count()
+    assert_same_rows(
+        everything.select("window_start", "window_end", "service", *sw.FEATURE_COLUMNS), sf001, sql.STREAM_WINDOW_FEATURES_SQL, tol=1e-9
+    )
