@@ -15,6 +15,7 @@ so a restart from the checkpoint neither loses nor doubles anything.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,22 +50,32 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     ).partitionBy("batch_id").parquet(path)
 
 
+def _event_key(df: DataFrame) -> DataFrame:
+    """``_alone``: the feed offset of an event without a sequence number, which is its own event."""
+    return df.withColumn("_alone", F.when(F.col("event_seq").isNull(), F.col("feed_offset")))
+
+
 def _append_accepted(spark: SparkSession, checked: DataFrame, path: str) -> None:
-    first = Window.partitionBy("event_seq").orderBy("feed_offset")
+    # Events are keyed by event_seq; one without it is keyed by its feed offset, so such
+    # events are neither merged with each other nor gathered into one task.
+    first = Window.partitionBy("event_seq", "_alone").orderBy("feed_offset")
     accepted = (
-        checked.filter(F.col("accepted"))
+        _event_key(checked.filter(F.col("accepted")))
         .withColumn("_first", F.row_number().over(first))
         .filter(F.col("_first") == 1)
-        .select("feed_offset", "received_at", *FIELD_TYPES.keys())
+        .select("feed_offset", "received_at", *FIELD_TYPES.keys(), "_alone")
         .withColumn("event_date", F.to_date("timestamp"))
     )
     dates = [r[0] for r in accepted.select("event_date").distinct().collect()]
     try:
-        existing = spark.read.parquet(path).filter(F.col("event_date").isin(dates)).select("event_seq")
-        accepted = accepted.join(existing, "event_seq", "left_anti")
-    except Exception:
-        pass
-    accepted.write.mode("append").partitionBy("event_date").parquet(path)
+        stored = spark.read.parquet(path)
+    except AnalysisException:
+        stored = None  # nothing appended yet
+    if stored is not None:
+        existing = _event_key(stored.filter(F.col("event_date").isin(dates)).select("event_seq", "feed_offset")).select("event_seq", "_alone")
+        cond = accepted["event_seq"].eqNullSafe(existing["event_seq"]) & accepted["_alone"].eqNullSafe(existing["_alone"])
+        accepted = accepted.join(existing, cond, "left_anti")
+    accepted.drop("_alone").write.mode("append").partitionBy("event_date").parquet(path)
 
 
 def ingest_feed(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = 1) -> list[dict]:
