@@ -53,11 +53,15 @@ def cut_lineage(df, spark: SparkSession | None = None):
     Reliable checkpoints are written to shared storage, so a lost executor
     does not force a recomputation of the whole lineage.
     """
-    spark = spark or df.sparkSession
+    ensure_checkpoint_dir(spark or df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point reliable RDD checkpoints (``checkpoint()``, MLlib's iterative caches) at the shared folder."""
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
-    return df.checkpoint(eager=True)
 
 
 def materialize(df, name: str, spark: SparkSession | None = None):
