@@ -352,6 +352,41 @@ def service_tier_alerts(predictions: DataFrame, services: DataFrame) -> DataFram
     )
 
 
+def tier_incident_recall(predictions: DataFrame, services: DataFrame) -> DataFrame:
+    """Per run and catalog tier: test incidents, those detected, recall and mean delay.
+
+    Shows whether incidents on critical services are caught as often and as
+    fast as those on others. An incident belongs to the smallest service name
+    among its test rows; names the catalog lacks form the ``catalogued``
+    false group. Detection and delay are as in ``incident_detections``, from
+    one aggregation per (run, incident); the catalog join then sees one row
+    per incident, not per window.
+    """
+    flagged = F.col("prediction") == 1
+    per = predictions.filter(F.col("incident_id").isNotNull()).groupBy("run_id", "incident_id").agg(
+        F.min("service").alias("service"),
+        F.min("window_start").alias("_first_start"),
+        (F.max(flagged.cast("int")) == 1).alias("detected"),
+        F.min(F.when(flagged, F.col("window_end"))).alias("_first_alert_end"),
+    )
+    catalog = services.filter(F.col("service").isNotNull()).groupBy("service").agg(F.min("tier").alias("tier"), F.lit(True).alias("catalogued"))
+    placed = per.join(catalog, "service", "left").withColumn("catalogued", F.coalesce(F.col("catalogued"), F.lit(False)))
+    out = placed.groupBy("run_id", "tier", "catalogued").agg(
+        F.count(F.lit(1)).alias("incident_count"),
+        F.count_if("detected").alias("detected_incidents"),
+        F.avg(seconds_between(F.col("_first_start"), F.col("_first_alert_end"))).alias("mean_detection_delay_seconds"),
+    )
+    return out.select(
+        "run_id",
+        "tier",
+        "catalogued",
+        F.col("incident_count").cast("bigint"),
+        F.col("detected_incidents").cast("bigint"),
+        safe_ratio(F.col("detected_incidents"), F.col("incident_count")).alias("incident_recall"),
+        "mean_detection_delay_seconds",
+    )
+
+
 def public_alerts(predictions: DataFrame) -> DataFrame:
     """Decisions without truth columns, with a text label."""
     label = F.when(F.col("prediction") == 1, F.lit("ANOMALOUS")).otherwise(F.lit("NORMAL"))

@@ -227,3 +227,9 @@ def service_tier_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     """Alert counts of each run per catalog tier and owner team."""
     _, preds, _ = predictions(spark, root)
     return ev.service_tier_alerts(preds, read_table(spark, root, "services"))
+
+
+def tier_incident_recall_job(spark: SparkSession, root: str) -> DataFrame:
+    """Incident recall and detection delay of each run per catalog tier."""
+    _, preds, _ = predictions(spark, root)
+    return ev.tier_incident_recall(preds, read_table(spark, root, "services"))

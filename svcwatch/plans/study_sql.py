@@ -209,6 +209,19 @@ SELECT run_id, tier, owner_team, catalogued, count(DISTINCT service)::BIGINT AS
        count(DISTINCT incident_id) FILTER (WHERE prediction = 1)::BIGINT AS incidents_alerted
 FROM placed GROUP BY run_id, tier, owner_team, catalogued"""
 
+TIER_INCIDENT_RECALL_SQL = "WITH " + _THRESHOLDS + """,
+inc AS (
+  SELECT run_id, incident_id, min(service) AS service, bool_or(prediction = 1) AS detected,
+         (epoch_us(min(window_end) FILTER (WHERE prediction = 1)) - epoch_us(min(window_start)))::DOUBLE / 1e6 AS delay_seconds
+  FROM pred WHERE incident_id IS NOT NULL GROUP BY run_id, incident_id
+),
+cat AS (SELECT service, min(tier) AS tier FROM services WHERE service IS NOT NULL GROUP BY service)
+SELECT i.run_id, c.tier, c.service IS NOT NULL AS catalogued, count(*)::BIGINT AS incident_count,
+       count_if(i.detected)::BIGINT AS detected_incidents, count_if(i.detected)::DOUBLE / count(*) AS incident_recall,
+       avg(i.delay_seconds) AS mean_detection_delay_seconds
+FROM inc i LEFT JOIN cat c ON i.service = c.service
+GROUP BY i.run_id, c.tier, c.service IS NOT NULL"""
+
 PUBLIC_ALERTS_SQL = "WITH " + _THRESHOLDS + """
 SELECT run_id, window_start, window_end, service, model, anomaly_score, threshold, prediction,
        CASE WHEN prediction = 1 THEN 'ANOMALOUS' ELSE 'NORMAL' END AS label

@@ -301,3 +301,28 @@ def test_service_tier_alerts_group_by_catalog(spark):
         (1, None, None, False): (1, 2, 1, 2, 1),
         (2, "batch", None, True): (1, 1, 1, 0, 1),
     }
+
+
+def test_tier_incident_recall_by_catalog_tier(spark):
+    preds = spark.createDataFrame(
+        [
+            (1, at(0), at(30), "a", "I1", 0),
+            (1, at(30), at(60), "a", "I1", 1),
+            (1, at(0), at(30), "b", "I2", 0),
+            (1, at(0), at(30), " a", "I3", 1),
+            (1, at(60), at(90), "a", None, 1),
+            (2, at(0), at(30), "c", "I4", 1),
+        ],
+        "run_id long, window_start timestamp, window_end timestamp, service string, incident_id string, prediction int",
+    )
+    # " a" is a spelling variant outside the catalog.
+    catalog = spark.createDataFrame([("a", "critical"), ("b", "critical"), ("c", "batch")], "service string, tier string")
+    rows = {
+        (r.run_id, r.tier, r.catalogued): (r.incident_count, r.detected_incidents, r.incident_recall, r.mean_detection_delay_seconds)
+        for r in ev.tier_incident_recall(preds, catalog).collect()
+    }
+    assert rows == {
+        (1, "critical", True): (2, 1, 0.5, 60.0),
+        (1, None, False): (1, 1, 1.0, 30.0),
+        (2, "batch", True): (1, 1, 1.0, 30.0),
+    }

@@ -20,6 +20,7 @@ CASES = [
     ("refresh_study_metrics_job", "REFRESH_STUDY_METRICS_SQL"),
     ("alert_kpis_job", "ALERT_KPIS_SQL"),
     ("service_tier_alerts_job", "SERVICE_TIER_ALERTS_SQL"),
+    ("tier_incident_recall_job", "TIER_INCIDENT_RECALL_SQL"),
     ("public_alerts_job", "PUBLIC_ALERTS_SQL"),
     ("alert_feed_job", "ALERT_FEED_SQL"),
     ("stack_runs_job", "STACK_RUNS_SQL"),
