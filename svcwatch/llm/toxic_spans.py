@@ -239,15 +239,14 @@ def held_out() -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
 
 
-def fit_on_labels(spark: SparkSession, folder: str) -> SpanModel:
+def fit_on_labels(docs: DataFrame, labels: DataFrame) -> SpanModel:
     """Fit on the labelled documents that aren't held out."""
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(F.col("toxic").isNotNull() & ~held_out())
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return fit_spans(*sample_labelled(docs.join(labels, "doc_id")))
+    told = labels.select("doc_id", "toxic").where(F.col("toxic").isNotNull() & ~held_out())
+    return fit_spans(*sample_labelled(docs.select("doc_id", "text").join(told, "doc_id")))
 
 
 def score_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score, decision and offending spans of every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", held_out().alias("held_out"))
-    scored = score_toxicity(docs, fit_on_labels(spark, folder))
+    scored = score_toxicity(docs, fit_on_labels(docs, read_table(spark, folder, "labels")))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic_spans")
