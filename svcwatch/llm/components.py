@@ -14,22 +14,24 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of node numbers. Each round first joins a
     node's larger neighbours to its smallest one, then the smaller ones, until
     every component is a star; that takes about the logarithm of its size.
-    Links stay as many as they were or fewer, and nothing reaches the driver
-    but a checksum.
+    Links stay as many as they were or fewer, and none reaches the driver.
     """
     a, b = links.columns
     pairs = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).where("node != root").distinct()
     pairs = materialize(pairs, "links")
-    seen = None
-    while True:
+    while not _only_stars(pairs):
         both = pairs.union(pairs.select("root", "node")).toDF("u", "v")
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        larger = both.where("v > u").join(least, "u").select(F.col("v").alias("node"), F.col("m").alias("root")).distinct()
+        larger = both.where("v > u").join(least, "u").select(F.col("v").alias("node"), F.col("m").alias("root"))
         least = larger.groupBy("node").agg(F.min("root").alias("m"))
         smaller = larger.join(least, "node")
         pairs = smaller.select("node", F.col("m").alias("root")).union(smaller.where("root != m").select("root", "m")).distinct()
         pairs = materialize(pairs, "links")
-        state = pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first()
-        if state == seen:
-            return pairs
-        seen = state
+    return pairs
+
+
+def _only_stars(pairs: DataFrame) -> bool:
+    """Whether each node has one root and no root is a node."""
+    ends = pairs.select("node", F.lit(1).alias("below"), F.lit(0).alias("above")).union(pairs.select("root", F.lit(0), F.lit(1)))
+    counts = ends.groupBy("node").agg(F.sum("below").alias("below"), F.sum("above").alias("above"))
+    return not counts.where("below > 1 or (below = 1 and above > 0)").limit(1).count()

@@ -55,13 +55,13 @@ def least_overlap(n: np.ndarray | int, percent: int) -> np.ndarray | int:
 
 def spare(n: int, percent: int) -> int:
     """How many of its shared smallest shingles a set can ignore: a match of any allowed size shares more."""
-    return n * percent // 1000
+    return 3 * n * percent // 1000
 
 
 def first_shingles(shingles: np.ndarray, percent: int) -> np.ndarray:
     """The smallest shingles, enough for any match to have more than ``spare`` of them in common."""
     n = len(shingles)
-    return shingles[: n - least_overlap(n, percent) + 1 + n // 10]
+    return shingles[: n - least_overlap(n, percent) + 1 + 3 * n // 10]
 
 
 class CountTree:
@@ -89,44 +89,47 @@ class CountTree:
         return nodes
 
 
-def link_sets(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
-    """Links that connect all sets of a cluster which any chain of matches connects: fewer links than sets."""
-    n, links = len(sets), []
+def connect_sets(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
+    """For each set of a cluster, the first one that any chain of matches connects it with."""
+    n = len(sets)
     group = np.arange(n)
     size = np.array([len(s) for s in sets])
 
-    def match(i: int, j: int) -> bool:
-        if 100 * min(size[i], size[j]) < percent * max(size[i], size[j]):
-            return False
-        common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-        return 100 * common >= percent * (size[i] + size[j] - common)
+    def match(i: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` that set ``i`` matches."""
+        others = others[100 * np.minimum(size[others], size[i]) >= percent * np.maximum(size[others], size[i])]
+        if not len(others):
+            return others
+        shingles = np.concatenate([sets[j] for j in others])
+        at = np.minimum(np.searchsorted(sets[i], shingles), size[i] - 1)
+        common = np.add.reduceat((sets[i][at] == shingles).astype(np.int64), offsets_of(size[others])[:-1])
+        return others[100 * common >= percent * (size[i] + size[others] - common)]
 
-    def join(i: int, j: int) -> None:
-        links.append((i, j))
-        group[group == group[j]] = group[i]
+    def join(i: int, others: np.ndarray) -> None:
+        joined = np.isin(group, np.append(group[others], group[i]))
+        group[joined] = group[joined].min()
 
     # Copies of one text mostly match the first of them.
-    for i in range(1, n):
-        for j in range(min(i, 3)):
-            if group[i] != group[j] and match(j, i):
-                join(j, i)
-                break
-    if (group == group[0]).all():
-        return links
+    join(0, match(0, np.arange(1, n)))
+    if not group.any():
+        return group
     points = np.stack([np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets]).astype(np.int32)
     tree = CountTree(points)
-    largest = np.bincount(group).argmax()
-    for i in np.flatnonzero(group != largest):
-        # A match shares percent / (100 + percent) of both sizes, so of its own size and the least allowed other one.
-        least = -(-size[i] * percent // 100)
-        for j in tree.overlapping(points[i], least, group == group[i]):
-            if group[i] != group[j] and match(i, j):
-                join(i, j)
-    return links
+    for i in range(n):
+        # Pairs within the largest group are connected already, and any other pair has a set outside it.
+        if i % 64 == 0:
+            largest = np.bincount(group).argmax()
+        if group[i] == largest:
+            continue
+        others = tree.overlapping(points[i], -(-size[i] * percent // 100), group == group[i])
+        while len(others):
+            join(i, match(i, others[:64]))
+            others = others[64:][group[others[64:]] != group[i]]
+    return group
 
 
 def link_clusters(rows: DataFrame, percent: int) -> DataFrame:
-    """Links within each ``cluster`` and ``part`` of ``rows`` (with ``digest`` and ``shingles``)."""
+    """``digest`` and the smallest one that matches connect it with, as ``root``, within each ``cluster`` and ``part`` of ``rows``."""
     shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 2
 
     def link(table: pa.Table) -> pa.Table:
@@ -136,12 +139,11 @@ def link_clusters(rows: DataFrame, percent: int) -> DataFrame:
         table, cluster, part, digest = table.filter(pa.array(new)), cluster[new], part[new], digest[new]
         sets = [np.frombuffer(x.as_buffer(), "<u8") for x in table["shingles"]]
         at = np.flatnonzero(np.append(True, (cluster[1:] != cluster[:-1]) | (part[1:] != part[:-1])))
-        found = [(a + i, a + j) for a, b in zip(at, np.append(at[1:], len(sets))) for i, j in link_sets(sets[a:b], percent)]
-        ends = np.array(found, np.int64).reshape(-1, 2)
-        return pa.table({"a": digest[ends[:, 0]], "b": digest[ends[:, 1]]})
+        roots = [a + connect_sets(sets[a:b], percent) for a, b in zip(at, np.append(at[1:], len(sets)))]
+        return pa.table({"digest": digest, "root": digest[np.concatenate(roots)]})
 
     shard = F.pmod(F.xxhash64("cluster", "part"), F.lit(shards)).cast("int")
-    return rows.select(shard.alias("shard"), "cluster", "part", "digest", "shingles").groupBy("shard").applyInArrow(link, "a long, b long")
+    return rows.select(shard.alias("shard"), "cluster", "part", "digest", "shingles").groupBy("shard").applyInArrow(link, "digest long, root long")
 
 
 def shingle_components(docs: DataFrame, percent: int = PERCENT, length: int = SHINGLE, cluster_size: int = CLUSTER) -> DataFrame:
@@ -205,10 +207,12 @@ def shingle_components(docs: DataFrame, percent: int = PERCENT, length: int = SH
     cluster = materialize(cluster.join(sizes.select("cluster", parts.alias("parts")), "cluster").withColumn("part", F.pmod(F.xxhash64("digest"), "parts").cast("int")), "clusters")
     sets = found.where(F.col("shingles").isNotNull()).select("digest", "shingles")
     rows = cluster.join(sets, "digest")
-    links = materialize(link_clusters(rows, percent), "shingle-links")
-    if cluster.where("parts > 1").limit(1).count():
-        links = links.union(link_parts(cluster.where("parts > 1"), sets, links, percent))
-    groups = components(links).select(F.col("node").alias("digest"), "root")
+    groups = materialize(link_clusters(rows, percent), "shingle-groups")
+    split = cluster.where("parts > 1")
+    if split.limit(1).count():
+        links = groups.join(split.select("digest"), "digest")
+        joined = components(links.union(link_parts(split, sets, links, percent))).select(F.col("node").alias("digest"), "root")
+        groups = groups.join(split.select("digest"), "digest", "left_anti").union(joined)
     named = found.select("doc_id", "key", "n_shingles", "digest").join(groups, "digest", "left")
     named = named.withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "digest")))
     least = named.where("root is not null").groupBy("root").agg(F.min("key").alias("least"), F.min("doc_id").alias("component_id"))

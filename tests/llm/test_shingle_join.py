@@ -8,7 +8,7 @@ import pytest
 
 from svcwatch.llm import blocks
 from svcwatch.llm.components import components
-from svcwatch.llm.shingle_join import link_documents_job, link_sets, shingle_components
+from svcwatch.llm.shingle_join import connect_sets, link_documents_job, shingle_components
 from tests.llm.texts import prose, rows
 
 
@@ -63,8 +63,7 @@ def test_links_within_a_cluster():
         base = rng.integers(0, 1 << 60, (3, 120), dtype=np.uint64)
         sets = [np.unique(np.append(rng.choice(base[i % 3], 120 - i % 17, replace=False), rng.integers(0, 1 << 60, i % 11, dtype=np.uint64))) for i in range(90)]
         want = components_of(len(sets), [(i, j) for i in range(90) for j in range(i) if 100 * (c := len(np.intersect1d(sets[i], sets[j]))) >= 85 * (len(sets[i]) + len(sets[j]) - c)])
-        links = link_sets(sets)
-        assert components_of(len(sets), links) == want and len(links) < len(sets)
+        assert list(connect_sets(sets)) == want
 
 
 def components_of(n, links):
