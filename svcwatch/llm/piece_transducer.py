@@ -15,8 +15,8 @@ past its ends, so exactly one path has a finite weight, and it is the model's.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from svcwatch.llm.arrays import binary_rows, offsets_of, slices, take_rows, text
 from svcwatch.sources.tables import read_table
 
 SPACE = "▁"
-_CACHED = 300_000  # words and pairs that a worker keeps before it starts anew
+_CACHED = 1_000_000  # words, and pairs, that a worker keeps before it starts anew
 
 
 class PieceTransducer:
@@ -48,7 +48,7 @@ class PieceTransducer:
         self.scores = {p: model.get_score(i) for p, i in self.arcs.items()}
         self.longest = max(map(len, self.arcs))
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.words: dict[bytes, tuple[int, ...]] = {}
+        self.words: dict[bytes, bytes] = {}  # ids as 32-bit numbers
         outputs = [b""] * n
         for piece, i in self.arcs.items():
             outputs[i] = piece.replace(SPACE, " ").encode()
@@ -59,17 +59,20 @@ class PieceTransducer:
 
     def stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both, best score first, ends in these two pieces."""
-        parts = list(left + right)
+        parts, edge = list(left + right), len(left)  # edge: how many parts are left of the border
         while len(parts) > 1:
             scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
             best = max(scores)
             if best == -np.inf:
                 break
             i = scores.index(best)
+            if i == edge - 1:
+                return False
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts == [left, right]
+            edge -= i < edge
+        return len(parts) == 2
 
-    def shortest_path(self, word: str) -> tuple[int, ...]:
+    def shortest_path(self, word: str) -> list[int]:
         """Ids on the one path of finite weight through the lattice of a normalised word."""
         arcs, pairs = self.arcs, self.pairs
         last: list[str] = [""] * (len(word) + 1)  # the last piece of the path up to each character
@@ -93,7 +96,7 @@ class PieceTransducer:
             piece = last[end]
             ids[:0] = [arcs[piece]] if piece in arcs else [self.bytes[b] for b in piece.encode()]
             end -= len(piece)
-        return tuple(ids)
+        return ids
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows end to end, and the offsets of the rows.
@@ -109,17 +112,17 @@ class PieceTransducer:
         cut[offsets[:-1][begun]] = True
         cuts = np.append(np.flatnonzero(cut), len(data))
         coded = binary_rows(data, cuts).dictionary_encode()
-        if len(self.words) > _CACHED or len(self.pairs) > 4 * _CACHED:
-            self.words.clear()
-            self.pairs.clear()
+        for kept in (self.words, self.pairs):
+            if len(kept) > _CACHED:
+                kept.clear()
         ids = []
         for word in coded.dictionary.to_pylist():
             found = self.words.get(word)
             if found is None:
-                found = self.words[word] = self.shortest_path(word.decode().replace(" ", SPACE))
+                found = self.words[word] = array("i", self.shortest_path(word.decode().replace(" ", SPACE))).tobytes()
             ids.append(found)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        values = np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum()))
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        values = np.frombuffer(b"".join(ids), np.int32)
         out, per_word = take_rows(values, offsets_of(lengths), coded.indices.to_numpy())
         return out, offsets_of(per_word)[np.searchsorted(cuts, offsets)]
 
