@@ -9,13 +9,13 @@ words.
 from __future__ import annotations
 
 import os
-from itertools import chain
+from array import array
 
 import numpy as np
 
 from svcwatch.llm.arrays import SPACES, binary_rows, offsets_of, take_rows
 
-_CACHED = 400_000  # words that a worker keeps; then it starts anew, so that its memory is bounded
+_CACHED = 1_000_000  # words that a worker keeps; then it starts anew, so that its memory is bounded
 _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 _STOP = np.array([chr(b) in ".,!?;:" for b in range(256)])
 
@@ -57,14 +57,14 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
-        self.known: dict[bytes, tuple[int, ...]] = {}
+        self.known: dict[bytes, bytes] = {}  # ids as 32-bit numbers, which take a third of the memory of a tuple
 
-    def _word(self, word: bytes) -> tuple[int, ...]:
+    def _word(self, word: bytes) -> bytes:
         text = word.decode()
         bare = text[1:] if text[:1] == " " else text
         if bare.isalpha() and max(bare) < "ɐ":  # one run of letters: the split step has nothing to do
-            return tuple(t.id for t in self.model.tokenize(word.decode("latin-1").translate(self.letters)))
-        return tuple(self.tokenizer.encode(text, add_special_tokens=False).ids)
+            return array("I", [t.id for t in self.model.tokenize(word.decode("latin-1").translate(self.letters))]).tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows end to end, and the offsets of the rows."""
@@ -79,7 +79,7 @@ class TextEncoder:
             if found is None:
                 found = known[word] = self._word(word)
             ids.append(found)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        values = np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        values = np.frombuffer(b"".join(ids), np.uint32)
         out, per_word = take_rows(values, offsets_of(lengths), coded.indices.to_numpy())
         return out, offsets_of(per_word)[np.searchsorted(cuts, offsets)]
