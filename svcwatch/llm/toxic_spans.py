@@ -25,7 +25,7 @@ from svcwatch.llm.arrays import lower_ascii, offsets_of, slices, span_keys, text
 from svcwatch.sources.tables import read_table
 
 PREFIXES = (4, 5, 6)  # bytes
-SAMPLE = 6000  # labelled documents that a fit reads at most, a third of them toxic if there are so many
+SAMPLE = 3000  # labelled documents that a fit reads at most, a third of them toxic if there are so many
 _PLAIN = np.full(256, 32, np.uint8)
 _PLAIN[[c for c in range(256) if c >= 128 or chr(c).isalnum()]] = [c for c in range(256) if c >= 128 or chr(c).isalnum()]
 
@@ -147,8 +147,8 @@ def telling_keys(keys: np.ndarray, rows: np.ndarray, toxic: np.ndarray) -> np.nd
 def fit_spans(texts: list[str | None], toxic: np.ndarray, rounds: int = 150, context: int = 3) -> SpanModel:
     """Tag words by their telling keys, then fit the field to them and to the words around them."""
     toxic = np.asarray(toxic, bool)
-    data, offsets = text_bytes(pa.array(texts, pa.string()))
-    _, _, keys, counts = word_evidence(data, offsets)
+    read = [word_evidence(*text_bytes(pa.array(texts[i : i + 200], pa.string())))[2:] for i in range(0, max(1, len(texts)), 200)]
+    keys, counts = np.concatenate([r[0] for r in read]), np.concatenate([r[1] for r in read])
     rows = np.repeat(np.arange(len(texts)), counts)
     lexicon = np.unique(np.concatenate([telling_keys(keys[:, k], rows, toxic) for k in range(keys.shape[1])])) if len(rows) else np.zeros(0, np.uint64)
     found = _lookup(lexicon, keys)
