@@ -33,6 +33,8 @@ from pyspark.sql import types as T
 
 EULER_GAMMA = 0.5772156649015329
 
+SLICES = 1024  # parts in which fit rows are numbered
+
 NODE_SCHEMA = T.StructType(
     [
         T.StructField("tree_id", T.IntegerType()),
@@ -171,18 +173,22 @@ def fit_isolation_forest(fit_rows: DataFrame, features_col: str, key_cols, setti
     if n == 0:
         raise ValueError("no rows to fit the isolation forest on")
     psi = min(settings.max_samples, n)
-    pool_size = min(n, settings.num_trees * psi)
     keyed = fit_rows.select(F.xxhash64(F.lit(settings.seed), *[F.col(c) for c in key_cols]).alias("_h"), *key_cols, F.col(features_col).alias("x"))
-    pool = (
-        keyed.orderBy("_h", *key_cols)
-        .limit(pool_size)
-        .withColumn("pos", F.row_number().over(Window.orderBy("_h", *key_cols)) - 1)
-        .select("pos", "x")
-    )
+    # Each tree draws from all rows. Rows are numbered within slices of their hash, and
+    # only the slices' sizes reach the driver, which turns a drawn number into a place.
+    keyed = keyed.withColumn("slice", F.pmod("_h", F.lit(SLICES)).cast("int"))
+    sizes = np.zeros(SLICES, np.int64)
+    for row in keyed.groupBy("slice").count().collect():
+        sizes[row["slice"]] = row["count"]
+    ends = np.cumsum(sizes)
+    numbered = keyed.withColumn("pos", F.row_number().over(Window.partitionBy("slice").orderBy("_h", *key_cols))).select("slice", "pos", "x")
     rng = np.random.default_rng(settings.seed)
-    picks = [(t, int(p)) for t in range(settings.num_trees) for p in rng.choice(pool_size, size=psi, replace=False)]
-    positions = spark.createDataFrame(picks, "tree_id int, pos int")
-    samples = positions.join(pool, "pos")
+    picks = []
+    for t in range(settings.num_trees):
+        drawn = rng.choice(n, size=psi, replace=False)
+        at = np.searchsorted(ends, drawn, side="right")
+        picks += [(t, int(s), int(p)) for s, p in zip(at, drawn - ends[at] + sizes[at] + 1)]
+    samples = spark.createDataFrame(picks, "tree_id int, slice int, pos int").join(numbered, ["slice", "pos"]).select("tree_id", (F.col("slice") * F.lit(1 << 32) + F.col("pos")).alias("pos"), "x")
     max_depth = max(1, math.ceil(math.log2(max(psi, 2))))
     nodes = samples.groupBy("tree_id").applyInPandas(_grow(settings.seed, max_depth), NODE_SCHEMA).toPandas()
     model = IsolationForestModel(nodes, psi, 0.0, settings)

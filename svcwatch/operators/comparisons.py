@@ -1,7 +1,7 @@
 """Paired comparisons of configurations across seeds, with an exact signed-rank test.
 
-The comparison plan is a fixed, small table, so it is broadcast after its size
-is checked. The signed-rank null distribution is built with ``aggregate`` and
+The comparison plan is a small table; adaptive execution broadcasts it where its
+size in bytes allows. The signed-rank null distribution is built with ``aggregate`` and
 ``zip_with`` over arrays, so the whole test stays a JVM expression per group.
 """
 
@@ -10,18 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest comparison plan broadcast to every task.
-MAX_BROADCAST_COMPARISONS = 100_000
-
 ZERO_TOLERANCE = 1e-8
 
 
-def _plan(comparisons: DataFrame) -> DataFrame:
-    if comparisons.count() <= MAX_BROADCAST_COMPARISONS:
-        return F.broadcast(comparisons)
-    return comparisons
-
-
 def _side(metrics: DataFrame, plan: DataFrame, side: str, metric: str) -> DataFrame:
     cond = (
         (metrics["representation"] == plan[f"{side}_representation"])
@@ -33,7 +24,7 @@ def _side(metrics: DataFrame, plan: DataFrame, side: str, metric: str) -> DataFr
 
 def pair_runs(metrics: DataFrame, comparisons: DataFrame, metric: str = "f1") -> DataFrame:
     """Per comparison, study and seed: the metric on both sides, null where a side is missing."""
-    plan = _plan(comparisons)
+    plan = comparisons
     first = _side(metrics, plan, "first", metric)
     second = _side(metrics, plan, "second", metric)
     paired = first.join(second, ["comparison", "study_id", "seed"], "full_outer")

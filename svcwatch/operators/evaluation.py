@@ -180,14 +180,9 @@ def select_threshold(rows: DataFrame, kept: DataFrame, candidates: DataFrame | N
 
 
 def warn_without_positives(thresholds: DataFrame) -> None:
-    """Log runs whose validation rows hold no positive, so every F1 was 0."""
-    flagged = thresholds.filter(F.col("total_pos") == 0)
-    sample = [r["run_id"] for r in flagged.select("run_id").limit(20).collect()]
-    if sample:
-        log.warning(
-            "runs without positive validation rows keep their lowest candidate threshold and alert on almost everything: %s",
-            ", ".join(str(s) for s in sample),
-        )
+    """Log every run whose validation rows hold no positive, so that each F1 was 0; one partition of runs is read at a time."""
+    for row in thresholds.filter(F.col("total_pos") == 0).select("run_id").toLocalIterator():
+        log.warning("run %s has no positive validation rows: it keeps its lowest candidate threshold and alerts on almost everything", row["run_id"])
 
 
 def apply_threshold(rows: DataFrame, kept: DataFrame, thresholds: DataFrame) -> DataFrame:

@@ -61,9 +61,10 @@ def load_telemetry_job(spark: SparkSession, root: str) -> DataFrame:
     return load_telemetry(telemetry(spark, root))
 
 
-def validate_events_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every telemetry row with the sorted list of rules it breaks."""
+def validate_events_job(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """Every telemetry row with the sorted list of rules it breaks; failing rows are also written to a quarantine table."""
     raw = telemetry(spark, root)
+    quality.quarantine_invalid(raw, quarantine_path or new_work_dir(spark, "quarantine"))
     return quality.validate_events(raw).select("event_seq", "received_at", "errors")
 
 

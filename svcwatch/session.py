@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Defaults suited to wide aggregations over large event tables.
@@ -64,6 +65,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
 
 
+def read_if_present(spark: SparkSession, path: str, kind: str = "parquet"):
+    """The table stored at ``path``, or None where there is none yet; any other failure is raised."""
+    try:
+        return spark.read.format(kind).load(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def materialize(df, name: str, spark: SparkSession | None = None):
     """Write ``df`` as Parquet under the checkpoint root and read it back.
 
