@@ -4,10 +4,9 @@ Labelling is an interval join: an event matches an incident of the same
 service whose half-open interval ``[start_time, end_time)`` contains the event
 time. The join is written as an equi-join on ``(service, time bucket)`` plus a
 range filter, so it never compares an event with every incident of its
-service, and hot services spread over many buckets. The manifest side is
-broadcast only after its bucketed size has been counted and found small;
-otherwise both sides shuffle on the bucket key and adaptive execution splits
-skewed buckets.
+service, and hot services spread over many buckets. Spark broadcasts the
+manifest side where its size in bytes allows; otherwise both sides shuffle on
+the bucket key and adaptive execution splits skewed buckets.
 """
 
 from __future__ import annotations
@@ -24,9 +23,6 @@ MANIFEST_COLUMNS = ("incident_id", "service", "anomaly_type", "start_time", "end
 # Bucket width of the interval join, in seconds.
 DEFAULT_BUCKET_SECONDS = 600
 
-# Largest bucketed manifest that is broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def clean_manifest(incidents: DataFrame) -> DataFrame:
     """Incidents with a valid half-open interval, exact duplicate rows once.
@@ -56,16 +52,10 @@ def bucketed_intervals(
     return manifest.withColumn("_bucket", F.explode(F.sequence(_bucket_of(lo, bucket_seconds), _bucket_of(hi, bucket_seconds))))
 
 
-def _maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when its counted size is within ``max_rows``."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def label_events(
     events: DataFrame,
     incidents: DataFrame,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Attach ``label``, ``incident_id``, ``anomaly_type`` and ``severity`` to each event.
 
@@ -76,7 +66,7 @@ def label_events(
     per-event sort is needed. Unmatched events get label 0, a null incident,
     type ``normal`` and null severity. Works on batch and streaming events.
     """
-    return label_with_segments(events, resolve_overlaps(incidents, bucket_seconds), bucket_seconds, broadcast_rows)
+    return label_with_segments(events, resolve_overlaps(incidents, bucket_seconds), bucket_seconds)
 
 
 def incident_conflicts(incidents: DataFrame, gap_seconds: int = 60, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
@@ -266,14 +256,13 @@ def resolve_overlaps(incidents: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_
 
 
 def label_with_segments(
-    events: DataFrame, segments: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    events: DataFrame, segments: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:
     """Label events against disjoint segments; works on streaming ``events``.
 
     Each event matches at most one segment, so the result has one row per
-    input row. ``segments`` is static; it is broadcast only when its counted
-    bucketed size is within ``broadcast_rows``, otherwise the join shuffles
-    on the bucket key.
+    input row. ``segments`` is static; Spark broadcasts it where its size in
+    bytes allows, and otherwise shuffles both sides on the bucket key.
     """
     seg = bucketed_intervals(segments, bucket_seconds).select(
         F.col("service").alias("_m_service"),
@@ -284,7 +273,6 @@ def label_with_segments(
         F.col("end_time").alias("_m_end"),
         F.col("severity").alias("_m_severity"),
     )
-    seg = _maybe_broadcast(seg, broadcast_rows)
     keyed = events.withColumn("_bucket", _bucket_of(F.col("timestamp"), bucket_seconds))
     cond = (
         (keyed["service"] == seg["_m_service"])

@@ -13,6 +13,7 @@ from svcwatch.schemas import TELEMETRY_SCHEMA
 from svcwatch.session import new_work_dir
 from svcwatch.sources.results import read_results, write_results
 from svcwatch.streaming import windows as sw
+from svcwatch.streaming.scoring import read_decisions
 
 
 def test_text_comes_back_as_written(spark):
@@ -50,3 +51,8 @@ def test_flush_uses_the_streams_own_skew_limit_and_ends_it(spark):
     assert [r.log_count for r in flushed.collect()] == [2] and mark == start - dt.timedelta(seconds=50)
     with pytest.raises(sw.StreamFinishedError):
         sw.start_window_stream(spark, out, out)
+
+
+def test_a_stream_without_closed_windows_has_no_decisions(spark):
+    got = read_decisions(spark, new_work_dir(spark, "test-decisions"))
+    assert got.count() == 0 and {"prediction", "ground_truth"} <= set(got.columns)
