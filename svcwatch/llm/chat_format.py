@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from svcwatch.llm.arrays import offsets_of, slices, text_bytes
-from svcwatch.llm.word_codes import TextEncoder
+from svcwatch.llm.word_codes import text_encoder
 
 START, END = "<|im_start|>", "<|im_end|>"
 LEARNED_ROLE = "assistant"
@@ -55,7 +55,7 @@ def format_turns(turns: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in slices(batches, "text", 2_000_000):
-            encoder = encoder or TextEncoder(tokenizer)
+            encoder = encoder or text_encoder(tokenizer)
             start = encoder.tokenizer.get_vocab_size()
             roles = [r or "" for r in batch["role"].to_pylist()]
             segments = [s for role, text in zip(roles, batch["text"].to_pylist()) for s in (escape_role(role) + "\n", escape(text or ""), "\n")]

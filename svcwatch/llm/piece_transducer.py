@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ _CACHED = 1_000_000  # words, and pairs, that a worker keeps before it starts an
 
 
 class PieceTransducer:
-    """The machines of one model file; make one in each worker."""
+    """The machines of one model file; see ``transducer``."""
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
@@ -139,6 +140,12 @@ class PieceTransducer:
             return pa.array([x.decode(errors="replace") for x in rows.to_pylist()], pa.string())
 
 
+@lru_cache(maxsize=1)
+def transducer(path: str) -> PieceTransducer:
+    """A worker's machines, which keep the words they know from one task to the next."""
+    return PieceTransducer(path)
+
+
 def encode_texts(docs: DataFrame, model: str, text: str = "text", ids: str = "piece_ids") -> DataFrame:
     """Add each text's piece ids as an array; null and empty texts have none. A column named like ``ids`` is replaced."""
     kept = docs.drop(ids)
@@ -146,7 +153,7 @@ def encode_texts(docs: DataFrame, model: str, text: str = "text", ids: str = "pi
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = None
         for batch in slices(batches, text):
-            machine = machine or PieceTransducer(model)
+            machine = machine or transducer(model)
             values, offsets = machine.encode(*text_bytes(batch[text]))
             yield batch.append_column(ids, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values)))
 
@@ -160,7 +167,7 @@ def decode_texts(docs: DataFrame, model: str, ids: str = "piece_ids", text: str
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = None
         for batch in batches:
-            machine = machine or PieceTransducer(model)
+            machine = machine or transducer(model)
             for at in range(0, batch.num_rows, 2000):
                 part = batch.slice(at, 2000)
                 lengths = np.array([len(x) if x.is_valid else 0 for x in part[ids]], np.int64)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from svcwatch.llm.arrays import offsets_of, slices, text_bytes
 from svcwatch.llm.id_order import first_ids, id_key, range_of
-from svcwatch.llm.word_codes import TextEncoder
+from svcwatch.llm.word_codes import text_encoder
 from svcwatch.session import new_work_dir
 from svcwatch.sources.tables import read_table
 
@@ -96,7 +96,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) ->
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for number, batch in enumerate(slices(batches, "text")):
-            encoder = encoder or TextEncoder(tokenizer)
+            encoder = encoder or text_encoder(tokenizer)
             ids, offsets = encoder.encode(*text_bytes(batch["text"]))
             with_end = np.insert(ids, offsets[1:], end_id)
             offsets = offsets + np.arange(len(offsets))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from functools import lru_cache
 
 import numpy as np
 
@@ -48,7 +49,7 @@ def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class TextEncoder:
-    """Ids as the tokenizers library gives them with ``add_special_tokens=False``; make one in each worker."""
+    """Ids as the tokenizers library gives them with ``add_special_tokens=False``; see ``text_encoder``."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -83,3 +84,9 @@ class TextEncoder:
         values = np.frombuffer(b"".join(ids), np.uint32)
         out, per_word = take_rows(values, offsets_of(lengths), coded.indices.to_numpy())
         return out, offsets_of(per_word)[np.searchsorted(cuts, offsets)]
+
+
+@lru_cache(maxsize=1)
+def text_encoder(path: str) -> TextEncoder:
+    """A worker's encoder, which keeps the words it knows from one task to the next."""
+    return TextEncoder(path)
