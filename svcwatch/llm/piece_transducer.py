@@ -29,6 +29,7 @@ from svcwatch.llm.arrays import binary_rows, offsets_of, slices, take_rows, text
 from svcwatch.sources.tables import read_table
 
 SPACE = "▁"
+START = 3  # first characters by which the lengths of arcs are known
 _CACHED = 1_000_000  # words, and pairs, that a worker keeps before it starts anew
 
 
@@ -47,7 +48,10 @@ class PieceTransducer:
         if any(SPACE in p[1:] and p.strip(SPACE) for p in self.arcs):
             raise ValueError("pieces that hold a space after other characters can't be compiled")
         self.scores = {p: model.get_score(i) for p, i in self.arcs.items()}
-        self.longest = max(map(len, self.arcs))
+        lengths: dict[str, set[int]] = {}
+        for piece in self.arcs:
+            lengths.setdefault(piece[:START], set()).add(len(piece))
+        self.lengths = {start: sorted({1, *found, *(n for n in range(2, START) if start[:n] in self.arcs)}, reverse=True) for start, found in lengths.items()}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.words: dict[bytes, bytes] = {}  # ids as 32-bit numbers
         outputs = [b""] * n
@@ -74,29 +78,42 @@ class PieceTransducer:
         return len(parts) == 2
 
     def shortest_path(self, word: str) -> list[int]:
-        """Ids on the one path of finite weight through the lattice of a normalised word."""
-        arcs, pairs = self.arcs, self.pairs
-        last: list[str] = [""] * (len(word) + 1)  # the last piece of the path up to each character
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = word[start:end]
-                if piece not in arcs and start < end - 1:
+        """Ids on the one path of finite weight through the lattice of a normalised word.
+
+        The lattice is composed as the search goes: the longest arc first, back
+        from places where no arc goes on. A place is reached by one path only, so
+        each is left once at most.
+        """
+        arcs, pairs, size = self.arcs, self.pairs, len(word)
+        path: list[str] = []
+        closed: set[int] = set()
+        at, last = 0, ""
+        while at < size:
+            start = word[at : at + START]
+            for length in self.lengths.get(start) or ((2, 1) if start[:2] in arcs else (1,)):
+                end = at + length
+                if end > size or end in closed:
+                    continue
+                piece = word[at:end]
+                if length > 1 and piece not in arcs:
                     continue
-                if start:
-                    pair = last[start], piece
+                if last:
+                    pair = last, piece
                     apart = pairs.get(pair)
                     if apart is None:
-                        apart = pairs[pair] = self.stay_apart(*pair)
+                        apart = pairs[pair] = self.stay_apart(last, piece)
                     if not apart:
                         continue
-                last[end] = piece
+                path.append(piece)
+                at, last = end, piece
                 break
+            else:
+                closed.add(at)
+                at -= len(path.pop())
+                last = path[-1] if path else ""
         ids: list[int] = []
-        end = len(word)
-        while end:
-            piece = last[end]
-            ids[:0] = [arcs[piece]] if piece in arcs else [self.bytes[b] for b in piece.encode()]
-            end -= len(piece)
+        for piece in path:
+            ids += [arcs[piece]] if piece in arcs else [self.bytes[b] for b in piece.encode()]
         return ids
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
