@@ -30,7 +30,7 @@ from svcwatch.sources.tables import read_table
 
 SPACE = "▁"
 START = 3  # first characters by which the lengths of arcs are known
-_CACHED = 1_000_000  # words, and pairs, that a worker keeps before it starts anew
+_CACHED = 300_000  # words, and pairs of pieces, that a worker keeps before it starts anew
 
 
 class PieceTransducer:
@@ -52,7 +52,8 @@ class PieceTransducer:
         for piece in self.arcs:
             lengths.setdefault(piece[:START], set()).add(len(piece))
         self.lengths = {start: sorted({1, *found, *(n for n in range(2, START) if start[:n] in self.arcs)}, reverse=True) for start, found in lengths.items()}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.n_ids = n
+        self.pairs: dict[int, bool] = {}
         self.words: dict[bytes, bytes] = {}  # ids as 32-bit numbers
         outputs = [b""] * n
         for piece, i in self.arcs.items():
@@ -84,37 +85,41 @@ class PieceTransducer:
         from places where no arc goes on. A place is reached by one path only, so
         each is left once at most.
         """
-        arcs, pairs, size = self.arcs, self.pairs, len(word)
-        path: list[str] = []
+        find, pairs, size, n_ids = self.arcs.get, self.pairs, len(word), self.n_ids
+        path: list[int] = []  # ids; for characters without a piece, numbers from n_ids on
+        starts: list[int] = []
         closed: set[int] = set()
-        at, last = 0, ""
+        at = 0
         while at < size:
             start = word[at : at + START]
-            for length in self.lengths.get(start) or ((2, 1) if start[:2] in arcs else (1,)):
+            for length in self.lengths.get(start) or ((2, 1) if start[:2] in self.arcs else (1,)):
                 end = at + length
                 if end > size or end in closed:
                     continue
                 piece = word[at:end]
-                if length > 1 and piece not in arcs:
-                    continue
-                if last:
-                    pair = last, piece
+                arc = find(piece)
+                if arc is None:
+                    if length > 1:
+                        continue
+                    arc = n_ids + ord(piece)
+                if path:
+                    pair = path[-1] << 32 | arc
                     apart = pairs.get(pair)
                     if apart is None:
-                        apart = pairs[pair] = self.stay_apart(last, piece)
+                        apart = pairs[pair] = self.stay_apart(word[starts[-1] : at], piece)
                     if not apart:
                         continue
-                path.append(piece)
-                at, last = end, piece
+                path.append(arc)
+                starts.append(at)
+                at = end
                 break
             else:
                 closed.add(at)
-                at -= len(path.pop())
-                last = path[-1] if path else ""
-        ids: list[int] = []
-        for piece in path:
-            ids += [arcs[piece]] if piece in arcs else [self.bytes[b] for b in piece.encode()]
-        return ids
+                path.pop()
+                at = starts.pop()
+        if max(path, default=0) < n_ids:
+            return path
+        return [i for arc in path for i in ([arc] if arc < n_ids else [self.bytes[b] for b in chr(arc - n_ids).encode()])]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows end to end, and the offsets of the rows.

@@ -16,7 +16,7 @@ import numpy as np
 
 from svcwatch.llm.arrays import SPACES, binary_rows, offsets_of, take_rows
 
-_CACHED = 1_000_000  # words that a worker keeps; then it starts anew, so that its memory is bounded
+_CACHED = 500_000  # words that a worker keeps; then it starts anew, so that its memory is bounded
 _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 _STOP = np.array([chr(b) in ".,!?;:" for b in range(256)])
 
