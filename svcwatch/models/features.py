@@ -76,9 +76,12 @@ def standardized(stats: dict[str, tuple[float, float]]) -> Column:
     return F.array(*[(F.col(m).cast("double") - F.lit(mu)) / F.lit(sd) for m, (mu, sd) in stats.items()])
 
 
-def class_weights(train: DataFrame, label_col: str) -> dict[int, float]:
-    """Balanced weights ``n / (classes * n_y)`` from the class counts of ``train``."""
-    counts = {r[0]: r[1] for r in train.groupBy(label_col).count().collect()}
+def class_counts(train: DataFrame, label_col: str) -> dict[int, int]:
+    return {r[0]: r[1] for r in train.groupBy(label_col).count().collect()}
+
+
+def class_weights(counts: dict[int, int]) -> dict[int, float]:
+    """Balanced weights ``n / (classes * n_y)`` from class counts."""
     n = sum(counts.values())
     c = len(counts)
     return {int(y): n / (c * k) for y, k in counts.items()}
@@ -93,7 +96,7 @@ def weight_column(weights: dict[int, float], label_col: str) -> Column:
 
 def balanced_weights(train: DataFrame, label_col: str = "anomaly_label") -> DataFrame:
     """Training rows with a ``weight`` column that balances the classes."""
-    return train.withColumn("weight", weight_column(class_weights(train, label_col), label_col))
+    return train.withColumn("weight", weight_column(class_weights(class_counts(train, label_col)), label_col))
 
 
 def feature_pipeline(categorical, numeric) -> Pipeline:

@@ -10,9 +10,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from svcwatch.models.features import class_weights, feature_pipeline, weight_column, with_category_text
+from svcwatch.models.features import class_counts, class_weights, feature_pipeline, weight_column, with_category_text
 from svcwatch.session import ensure_checkpoint_dir
 
+# Every pass over the rows has a task for each partition, and there are dozens of passes.
+ROWS_PER_TASK = 4000
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -35,16 +38,17 @@ def fit_random_forest(
     Rows are weighted ``n / (classes * n_y)``. Each row's node id is cached
     between passes, so the trees are not shipped to and re-walked on every
     executor pass; with deep trees over many rows this halves the fit time. The input is hash-partitioned on
-    its unique ``key_cols`` to a fixed count and sorted within partitions, so
+    its unique ``key_cols`` to a count set by its size and sorted within partitions, so
     partitions are even (a hot service does not make one large task) and a
     refit with the same seed on the same data gives the same trees.
     """
     categorical, numeric = list(categorical), list(numeric)
-    weights = class_weights(train, label_col)
+    counts = class_counts(train, label_col)
+    weights = class_weights(counts)
     prepared = with_category_text(train, categorical).withColumns(
         {"weight": weight_column(weights, label_col), "label": F.col(label_col).cast("double")}
     )
-    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
+    parts = min(int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + sum(counts.values()) // ROWS_PER_TASK)
     # Node ids are cached per row and their lineage is checkpointed to shared storage.
     ensure_checkpoint_dir(train.sparkSession)
     prepared = prepared.repartition(parts, *key_cols).sortWithinPartitions(*key_cols)

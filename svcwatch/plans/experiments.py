@@ -15,7 +15,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from svcwatch.models.detector import fit_forest_detector, fit_isolation_detector
+from svcwatch.models.detector import Detector, fit_forest_detector, fit_isolation_detector
 from svcwatch.models.isolation_forest import IsolationSettings
 from svcwatch.models.random_forest import ForestSettings
 from svcwatch.operators import evaluation as ev
@@ -29,8 +29,8 @@ from svcwatch.schemas import (
     SERVICE_WINDOW,
     WINDOW_MEASURES,
 )
-from svcwatch.session import materialize
-from svcwatch.sources.results import write_study
+from svcwatch.session import materialize, new_work_dir
+from svcwatch.sources.results import scan_study, write_study
 
 MODEL_ORDER = ("random_forest", "isolation_forest")
 
@@ -88,6 +88,26 @@ def _fit_both(fit_forest, fit_isolation) -> dict:
         return {"random_forest": forest.result(), "isolation_forest": isolation.result()}
 
 
+def fit_window_detectors(split: DataFrame, config: ExperimentConfig) -> dict[str, Detector]:
+    """Both detectors, fitted on the training windows of ``split``."""
+    train, normal = split.filter(F.col("split") == "train"), splits.normal_training_rows(split)
+    keys, measures = ["window_start", "service"], list(WINDOW_MEASURES)
+    return _fit_both(
+        lambda: fit_forest_detector(train, ["service"], measures, "anomaly_label", keys, config.window_seconds, _forest(config)),
+        lambda: fit_isolation_detector(train, normal, ["service"], measures, keys, config.window_seconds, _isolation(config)),
+    )
+
+
+def fit_event_detectors(split: DataFrame, config: ExperimentConfig) -> dict[str, Detector]:
+    """Both detectors, fitted on the training events of ``split``."""
+    train, normal = split.filter(F.col("split") == "train"), splits.normal_training_rows(split, "label")
+    keys, cats, nums = ["event_seq"], list(EVENT_CATEGORICAL_FEATURES), list(EVENT_NUMERIC_FEATURES)
+    return _fit_both(
+        lambda: fit_forest_detector(train, cats, nums, "label", keys, None, _forest(config)),
+        lambda: fit_isolation_detector(train, normal, cats, nums, keys, None, _isolation(config)),
+    )
+
+
 def _score_rows(scored: DataFrame, run_id: int) -> DataFrame:
     return scored.select(F.lit(run_id).cast("bigint").alias("run_id"), *[c for c in ev.SCORE_COLUMNS if c != "run_id"])
 
@@ -128,16 +148,8 @@ def window_experiment(
     """
     validate_config(spark, config)
     split = materialize(splits.temporal_split(windows, config.train_fraction, config.validation_fraction), "window-split")
-    train = split.filter(F.col("split") == "train")
-    holdout = split.filter(F.col("split") != "train")
-    keys = ["window_start", "service"]
-    detectors = _fit_both(
-        lambda: fit_forest_detector(train, ["service"], list(WINDOW_MEASURES), "anomaly_label", keys, config.window_seconds, _forest(config)),
-        lambda: fit_isolation_detector(
-            train, splits.normal_training_rows(split), ["service"], list(WINDOW_MEASURES), keys, config.window_seconds, _isolation(config)
-        ),
-    )
-    scored = {m: d.score(holdout) for m, d in detectors.items()}
+    detectors = fit_window_detectors(split, config)
+    scored = {m: d.score(split.filter(F.col("split") != "train")) for m, d in detectors.items()}
     metrics, predictions, thresholds = _evaluate(spark, scored)
     if output_dir is not None and save_detectors:
         chosen = {r["run_id"]: r["threshold"] for r in thresholds.collect()}
@@ -150,16 +162,8 @@ def event_experiment(spark: SparkSession, labelled_events: DataFrame, config: Ex
     """The same comparison on individual events as zero-length windows; saves no detector."""
     events = events_as_windows(labelled_events)
     split = materialize(splits.event_split(events, config.train_fraction, config.validation_fraction), "event-split")
-    train = split.filter(F.col("split") == "train")
-    holdout = split.filter(F.col("split") != "train")
-    keys = ["event_seq"]
-    cats, nums = list(EVENT_CATEGORICAL_FEATURES), list(EVENT_NUMERIC_FEATURES)
-    fit_rows = train.filter(F.col("label") == 0)
-    detectors = _fit_both(
-        lambda: fit_forest_detector(train, cats, nums, "label", keys, None, _forest(config)),
-        lambda: fit_isolation_detector(train, fit_rows, cats, nums, keys, None, _isolation(config)),
-    )
-    scored = {m: d.score(holdout) for m, d in detectors.items()}
+    detectors = fit_event_detectors(split, config)
+    scored = {m: d.score(split.filter(F.col("split") != "train")) for m, d in detectors.items()}
     metrics, predictions, _ = _evaluate(spark, scored)
     return _write_outputs(metrics, predictions, config, output_dir)
 
@@ -168,6 +172,72 @@ STUDY_SEEDS = (42, 7, 123, 2024, 99)
 STUDY_WINDOWS = (15, 30, 60)
 
 
+STUDY_KEYS = ("representation", "window_seconds", "seed", "model")
+
+
+def _study_runs(seeds, window_lengths) -> list[tuple[str, int | None, int]]:
+    """Representation, window length and seed of each fit of a study."""
+    return [(SERVICE_WINDOW, n, s) for n in window_lengths for s in seeds] + [(INDIVIDUAL_EVENT, None, s) for s in seeds]
+
+
+def _run_study(spark: SparkSession, labelled_events: DataFrame, output_dir: str, tasks, base: ExperimentConfig, parallelism: int, study_id: str) -> None:
+    """Fit and evaluate ``tasks`` and store their metrics, configurations, test predictions and window detectors.
+
+    Windows and splits depend on the data alone, so each is built once for all
+    seeds. Fits are independent Spark jobs, a few at once; their scores are
+    written to one table, which a single grouped evaluation then reads.
+    """
+    events = materialize(labelled_events, "study-events")
+    split: dict[int | None, DataFrame] = {}
+    for n in dict.fromkeys(n for _, n, _ in tasks):
+        config = base if n is None else replace(base, window_seconds=n)
+        validate_config(spark, config)
+        part = (config.train_fraction, config.validation_fraction)
+        split[n] = materialize(
+            splits.event_split(events_as_windows(events), *part) if n is None else splits.temporal_split(build_labelled_windows(events, n), *part), "study-split"
+        )
+    configs = [replace(base, seed=seed) if n is None else replace(base, window_seconds=n, seed=seed) for _, n, seed in tasks]
+    scores = new_work_dir(spark, "study-scores")
+
+    def fit(i: int) -> dict[str, Detector]:
+        n = tasks[i][1]
+        detectors = (fit_event_detectors if n is None else fit_window_detectors)(split[n], configs[i])
+        holdout = split[n].filter(F.col("split") != "train")
+        for k, model in enumerate(MODEL_ORDER):
+            _score_rows(detectors[model].score(holdout), len(MODEL_ORDER) * i + k).write.parquet(f"{scores}/fit={i}/{model}")
+        return detectors if n is not None else {}
+
+    with ThreadPoolExecutor(max_workers=max(1, int(parallelism))) as pool:
+        fitted = list(pool.map(fit, range(len(tasks))))
+        runs = spark.createDataFrame(
+            [(len(MODEL_ORDER) * i + k, *task, model, configs[i].to_json()) for i, task in enumerate(tasks) for k, model in enumerate(MODEL_ORDER)],
+            "run_id bigint, representation string, window_seconds int, seed int, model string, config_json string",
+        )
+        rows = spark.read.option("recursiveFileLookup", "true").parquet(scores)
+        thresholds = ev.select_threshold(rows, runs)
+        chosen = {r["run_id"]: r["threshold"] for r in thresholds.collect()}
+
+        def save(i: int) -> None:
+            for k, model in enumerate(MODEL_ORDER):
+                if model in fitted[i]:
+                    path = f"{output_dir}/detectors/window_{tasks[i][1]}s/seed_{tasks[i][2]}/{model}"
+                    fitted[i][model].with_threshold(chosen[len(MODEL_ORDER) * i + k]).save(spark, path)
+
+        list(pool.map(save, range(len(tasks))))
+    keyed = runs.withColumn("study_id", F.lit(study_id))
+    predictions = ev.apply_threshold(rows, runs, thresholds).select(*ev.PREDICTION_COLUMNS).drop("model")
+    write_study(predictions.join(keyed.drop("config_json"), "run_id").drop("run_id"), f"{output_dir}/predictions")
+    write_study(keyed.join(ev.evaluate_runs(rows, runs, thresholds), "run_id").drop("run_id"), f"{output_dir}/all_runs")
+
+
+def _stored_runs(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Metrics of all runs of a study, after rebuilding both summaries over them."""
+    stored = scan_study(spark, f"{output_dir}/all_runs")
+    studies.window_study_summary(stored).write.mode("overwrite").parquet(f"{output_dir}/window_summary")
+    studies.event_study_summary(stored).write.mode("overwrite").parquet(f"{output_dir}/event_summary")
+    return stored.select(*STUDY_KEYS, *ev.RUN_METRICS)
+
+
 def detection_study(
     spark: SparkSession,
     labelled_events: DataFrame,
@@ -175,45 +245,40 @@ def detection_study(
     seeds=STUDY_SEEDS,
     window_lengths=STUDY_WINDOWS,
     base: ExperimentConfig = ExperimentConfig(),
-    parallelism: int = 2,
+    parallelism: int = 4,
     study_id: str = "study",
 ) -> DataFrame:
     """Every seed times (each window length plus individual events) times both models.
 
     The seed drives the models only; every run reads the same events, so runs
-    paired by seed share their data. Runs are independent Spark jobs and a
-    few are submitted at once. All-run metrics are written partitioned by run
-    keys (a rerun replaces only its own keys), with predictions per run and
-    both summaries.
+    paired by seed share their data. Metrics, each with its run's
+    configuration, and test predictions are stored in folders by run keys, and
+    a rerun replaces only its own keys. Both summaries cover all stored runs,
+    which are also what is returned.
     """
-    events = materialize(labelled_events, "study-events")
-    windows = {n: materialize(build_labelled_windows(events, n), f"study-windows-{n}") for n in window_lengths}
-    tasks = [(SERVICE_WINDOW, n, s) for s in seeds for n in window_lengths] + [(INDIVIDUAL_EVENT, None, s) for s in seeds]
-
-    def run(task):
-        representation, n, seed = task
-        folder = f"{output_dir}/runs/{representation}/{'events' if n is None else f'window_{n}s'}/seed_{seed}"
-        if representation == SERVICE_WINDOW:
-            cfg = replace(base, window_seconds=n, seed=seed)
-            metrics = window_experiment(spark, windows[n], cfg, folder, save_detectors=True)
-        else:
-            cfg = replace(base, seed=seed)
-            metrics = event_experiment(spark, events, cfg, folder)
-        return metrics.select(
-            F.lit(representation).alias("representation"),
-            F.lit(n).cast("int").alias("window_seconds"),
-            F.lit(seed).cast("int").alias("seed"),
-            "*",
-        )
+    _run_study(spark, labelled_events, output_dir, _study_runs(seeds, window_lengths), base, parallelism, study_id)
+    return _stored_runs(spark, output_dir)
 
-    with ThreadPoolExecutor(max_workers=max(1, int(parallelism))) as pool:
-        results = list(pool.map(run, tasks))
-    all_runs = results[0]
-    for r in results[1:]:
-        all_runs = all_runs.unionByName(r)
-    all_runs = materialize(all_runs, "study-runs")
-    keyed = all_runs.withColumn("study_id", F.lit(study_id))
-    write_study(keyed, f"{output_dir}/all_runs")
-    studies.window_study_summary(keyed).write.mode("overwrite").parquet(f"{output_dir}/window_summary")
-    studies.event_study_summary(keyed).write.mode("overwrite").parquet(f"{output_dir}/event_summary")
-    return all_runs
+
+def extend_study(
+    spark: SparkSession,
+    labelled_events: DataFrame,
+    output_dir: str,
+    seeds,
+    window_lengths,
+    base: ExperimentConfig = ExperimentConfig(),
+    parallelism: int = 4,
+    study_id: str = "study",
+) -> DataFrame:
+    """Add what a stored study lacks of these seeds and window lengths; ``added`` marks the new runs.
+
+    Stored runs are neither fitted nor written again.
+    """
+    held = {(r[0], r[1], r[2]) for r in scan_study(spark, f"{output_dir}/all_runs").select(*STUDY_KEYS[:3]).distinct().collect()}
+    lacking = [task for task in _study_runs(seeds, window_lengths) if task not in held]
+    if lacking:
+        _run_study(spark, labelled_events, output_dir, lacking, base, parallelism, study_id)
+    new = spark.createDataFrame(lacking, "r string, w int, s int")
+    same = (F.col("representation") == F.col("r")) & F.col("window_seconds").eqNullSafe(F.col("w")) & (F.col("seed") == F.col("s"))
+    runs = _stored_runs(spark, output_dir).join(new, same, "left")
+    return runs.select(*STUDY_KEYS, F.col("r").isNotNull().alias("added"), *ev.RUN_METRICS)

@@ -145,3 +145,11 @@ def detection_study_job(spark: SparkSession, root: str, output_dir: str | None =
     """The full study over the telemetry of the folder: one metrics row per run."""
     out = output_dir or new_work_dir(spark, "detection-study")
     return exp.detection_study(spark, tj.labelled_events(spark, root), out)
+
+
+def extend_study_job(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+    """A study of one seed and window length, extended to two of each: one metrics row per run."""
+    out = output_dir or new_work_dir(spark, "extended-study")
+    events = materialize(tj.labelled_events(spark, root), "study-input")
+    exp.detection_study(spark, events, out, seeds=[42], window_lengths=[30])
+    return exp.extend_study(spark, events, out, seeds=[42, 7], window_lengths=[30, 60])

@@ -47,3 +47,28 @@ def test_event_experiment_keeps_identities(spark, sf0001):
     rows = exp.event_experiment(spark, tj.labelled_events(spark, sf0001), exp.ExperimentConfig(num_trees=30)).collect()
     _identities(rows)
     assert len({r.test_windows for r in rows}) == 1
+
+
+def test_study_is_extended_by_what_it_lacks(spark, sf0001):
+    out = new_work_dir(spark, "test-study")
+    events = tj.labelled_events(spark, sf0001)
+    small = exp.ExperimentConfig(num_trees=5)
+    keys = ("representation", "window_seconds", "seed", "model")
+
+    def by_key(df):
+        return {tuple(r[k] for k in keys): r.asDict() for r in df.collect()}
+
+    first = by_key(exp.detection_study(spark, events, out, seeds=[42], window_lengths=[60], base=small))
+    assert len(first) == 4
+    rows = by_key(exp.extend_study(spark, events, out, seeds=[42, 7], window_lengths=[60], base=small))
+    assert len(rows) == 8
+    for key, row in rows.items():
+        assert row.pop("added") == (key not in first)
+        assert key not in first or row == first[key]
+    for representation in ("service_window", "individual_event"):
+        data = {(r["test_windows"], r["anomalous_windows"], r["incident_count"]) for k, r in rows.items() if k[0] == representation}
+        assert len(data) == 1  # the seed drives the models only
+    assert spark.read.parquet(f"{out}/window_summary").agg(F.sum("runs")).first()[0] == 4
+    assert spark.read.parquet(f"{out}/predictions").count() == sum(r["test_windows"] for r in rows.values())
+    again = exp.extend_study(spark, events, out, seeds=[42, 7], window_lengths=[60], base=small)
+    assert again.filter("added").count() == 0 and again.count() == 8
