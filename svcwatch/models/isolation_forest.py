@@ -2,11 +2,9 @@
 
 MLlib has no isolation forest, so it is built from Spark steps:
 
-1. Each tree gets ``psi = min(256, n)`` fit rows drawn without replacement.
-   Rows are ordered by a seeded hash and the first ``trees * psi`` of them form
-   a pool (a bounded top-k, never a full sort); per tree, ``psi`` distinct pool
-   positions are drawn and joined to the pool, so the table is never
-   replicated once per tree.
+1. Each tree gets ``psi = min(256, n)`` fit rows drawn without replacement from
+   all of them. Rows are numbered within slices of a seeded hash, and the drawn
+   numbers are joined to the rows.
 2. Trees grow on executors, one ``applyInPandas`` group per tree of at most
    ``psi`` rows: a random non-constant feature is split at a uniform point,
    down to depth ``ceil(log2 psi)``.
