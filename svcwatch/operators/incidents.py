@@ -37,7 +37,8 @@ def clean_manifest(incidents: DataFrame) -> DataFrame:
     )
 
 
-def _bucket_of(ts: Column, bucket_seconds: int) -> Column:
+def time_bucket(ts: Column | str, bucket_seconds: int) -> Column:
+    """Number of the time bucket that holds ``ts``."""
     return F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
 
 
@@ -49,7 +50,7 @@ def bucketed_intervals(
     lo = F.col(start) - pad
     # The interval is half-open, so its last instant is one microsecond before the end.
     hi = F.col(end) + pad - F.expr("INTERVAL 1 MICROSECOND")
-    return manifest.withColumn("_bucket", F.explode(F.sequence(_bucket_of(lo, bucket_seconds), _bucket_of(hi, bucket_seconds))))
+    return manifest.withColumn("_bucket", F.explode(F.sequence(time_bucket(lo, bucket_seconds), time_bucket(hi, bucket_seconds))))
 
 
 def label_events(
@@ -101,7 +102,7 @@ def incident_conflicts(incidents: DataFrame, gap_seconds: int = 60, bucket_secon
         & (a["a_start"] < b["b_end"] + gap)
         & (a["a_end"] > b["b_start"] - gap),
     )
-    first_shared = F.greatest(_bucket_of(F.col("a_start") - gap, bucket_seconds), _bucket_of(F.col("b_start"), bucket_seconds))
+    first_shared = F.greatest(time_bucket(F.col("a_start") - gap, bucket_seconds), time_bucket(F.col("b_start"), bucket_seconds))
     pairs = pairs.filter(F.col("_bucket") == first_shared)
     return pairs.select(
         "incident_id_a",
@@ -273,7 +274,7 @@ def label_with_segments(
         F.col("end_time").alias("_m_end"),
         F.col("severity").alias("_m_severity"),
     )
-    keyed = events.withColumn("_bucket", _bucket_of(F.col("timestamp"), bucket_seconds))
+    keyed = events.withColumn("_bucket", time_bucket(F.col("timestamp"), bucket_seconds))
     cond = (
         (keyed["service"] == seg["_m_service"])
         & (keyed["_bucket"] == seg["_bucket"])

@@ -90,3 +90,27 @@ def distinct_values_at_ranks(values: DataFrame, col: str, ranks) -> dict[int, ob
 def count_distinct(values: DataFrame, col: str) -> int:
     """Number of distinct non-null values of ``col``."""
     return values.select(col).filter(F.col(col).isNotNull()).distinct().count()
+
+
+def quantiles(df: DataFrame, group_cols, value: str, probabilities: dict[str, float]) -> DataFrame:
+    """Exact quantiles of ``value`` per group, one column per name in ``probabilities``.
+
+    Values between two positions are interpolated linearly. Equal values are
+    counted before they are ranked, and a large group is ranked in slices.
+    Null values are left out; group columns must not be null.
+    """
+    group_cols = list(group_cols)
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_sums(counts, group_cols, [F.col(value).asc()], ["n"])
+    ranked = ranked.join(ranked.groupBy(*group_cols).agg(F.sum("n").alias("total")), group_cols)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("run_n") - F.col("n") <= rank) & (rank < F.col("run_n")), F.col(value)))
+
+    found = []
+    for name, p in probabilities.items():
+        position = (F.col("total") - 1) * F.lit(float(p))
+        low = F.floor(position)
+        found += [at(low).alias(f"_low_{name}"), at(F.ceil(position)).alias(f"_high_{name}"), F.max(position - low).alias(f"_part_{name}")]
+    between = [(F.col(f"_low_{n}") + (F.col(f"_high_{n}") - F.col(f"_low_{n}")) * F.col(f"_part_{n}")).alias(n) for n in probabilities]
+    return ranked.groupBy(*group_cols).agg(*found).select(*group_cols, *between)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from svcwatch.operators import comparisons as cmp
 from svcwatch.operators import configs
 from svcwatch.operators import evaluation as ev
+from svcwatch.operators import reports
 from svcwatch.operators import studies as st
 from svcwatch.schemas import RUN_METRICS_SCHEMA, STACKED_SCORES_SCHEMA
 from svcwatch.session import materialize, new_work_dir
@@ -113,6 +114,12 @@ def alert_feed_job(spark: SparkSession, root: str, run_id: int | None = None, sh
     return ev.alert_feed(preds, run_id, show_truth)
 
 
+def alert_episodes_job(spark: SparkSession, root: str, gap_seconds: int = 300) -> DataFrame:
+    """Neighbouring alerts of each run and service, merged into episodes."""
+    _, preds, _ = predictions(spark, root)
+    return reports.alert_episodes(preds, gap_seconds)
+
+
 def stack_runs_job(spark: SparkSession, root: str) -> DataFrame:
     """Every score row tagged with its run keys."""
     return st.stack_runs(scores(spark, root), runs(spark, root))

@@ -324,3 +324,14 @@ e AS (
   FROM cfg
 )
 SELECT run_id, len(errors) = 0 AS valid, errors FROM e"""
+
+ALERT_EPISODES_SQL = "WITH " + _THRESHOLDS + """,
+marked AS (
+  SELECT *, coalesce(window_start > max(window_end) OVER (PARTITION BY run_id, service ORDER BY window_start
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + INTERVAL 300 SECOND, TRUE) AS apart
+  FROM pred WHERE prediction = 1
+),
+numbered AS (SELECT *, sum(apart::INTEGER) OVER (PARTITION BY run_id, service ORDER BY window_start) AS episode FROM marked)
+SELECT run_id, service, min(window_start) AS episode_start, max(window_end) AS episode_end, count(*) AS alerts,
+       max(anomaly_score) AS peak_score, count(DISTINCT incident_id) AS incidents
+FROM numbered GROUP BY run_id, service, episode"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from svcwatch.operators import incidents as inc
-from svcwatch.operators import quality, splits, windows
+from svcwatch.operators import quality, reports, splits, windows
 from svcwatch.schemas import WINDOW_FEATURES
 from svcwatch.session import materialize, new_work_dir
 from svcwatch.sources.feed import parse_json_events
@@ -204,3 +204,13 @@ def catalog_coverage_job(spark: SparkSession, root: str) -> DataFrame:
 def incident_coverage_job(spark: SparkSession, root: str, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """Events and windows labelled by each valid manifest incident."""
     return inc.incident_coverage(labelled_events(spark, root), incidents(spark, root), window_seconds)
+
+
+def incident_impact_job(spark: SparkSession, root: str) -> DataFrame:
+    """Latency, load and errors during each incident and just before it."""
+    return reports.incident_impact(valid_telemetry(spark, root), incidents(spark, root))
+
+
+def feature_drift_job(spark: SparkSession, root: str, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """Each service's latest windows against those that detectors learn as normal."""
+    return reports.feature_drift(split_windows(spark, root, window_seconds))

@@ -5,6 +5,8 @@ what the job of the same name returns. The test suite runs these and compares
 them with the Spark jobs.
 """
 
+from svcwatch.schemas import WINDOW_MEASURES
+
 # Every telemetry row with the sorted names of the rules it breaks.
 _ERRORS = """
 errs AS (
@@ -211,3 +213,39 @@ per AS (
 SELECT m.incident_id, m.service, m.anomaly_type, m.start_time, m.end_time,
        coalesce(p.events, 0)::BIGINT AS events, coalesce(p.windows, 0)::BIGINT AS windows
 FROM manifest m LEFT JOIN per p USING (incident_id)"""
+
+INCIDENT_IMPACT_SQL = "WITH " + _LABELLED + """,
+periods AS (
+  SELECT incident_id, service, FALSE AS before, start_time AS since, end_time AS until FROM manifest
+  UNION ALL SELECT incident_id, service, TRUE, start_time - (end_time - start_time), start_time FROM manifest
+),
+per AS (
+  SELECT p.incident_id, p.before, count(*) AS events, median(l.response_time_ms) AS median_response_time,
+         avg(l.cpu_usage) AS avg_cpu_usage, avg(l.memory_usage) AS avg_memory_usage,
+         avg((l.status_code >= 500)::INTEGER) AS error_rate, avg((l.log_level = 'ERROR')::INTEGER) AS error_log_rate
+  FROM periods p JOIN labelled l ON l.service = p.service AND l."timestamp" >= p.since AND l."timestamp" < p.until
+  WHERE NOT p.before OR l.label = 0
+  GROUP BY 1, 2
+)
+SELECT m.incident_id, m.service, m.anomaly_type, coalesce(d.events, 0) AS events, coalesce(b.events, 0) AS events_before,
+       d.median_response_time, b.median_response_time AS median_response_time_before,
+       d.avg_cpu_usage, b.avg_cpu_usage AS avg_cpu_usage_before, d.avg_memory_usage, b.avg_memory_usage AS avg_memory_usage_before,
+       d.error_rate, b.error_rate AS error_rate_before, d.error_log_rate, b.error_log_rate AS error_log_rate_before
+FROM manifest m LEFT JOIN per d ON d.incident_id = m.incident_id AND NOT d.before
+LEFT JOIN per b ON b.incident_id = m.incident_id AND b.before"""
+
+_MEASURES_LONG = " UNION ALL ".join(f"SELECT service, split, anomaly_label, '{m}' AS measure, {m}::DOUBLE AS v FROM split" for m in WINDOW_MEASURES)
+
+FEATURE_DRIFT_SQL = "WITH " + _split(60) + f""",
+long AS ({_MEASURES_LONG}),
+normal AS (
+  SELECT service, measure, count(*) AS n, quantile_cont(v, 0.01) AS low, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.99) AS high
+  FROM long WHERE split = 'train' AND anomaly_label = 0 GROUP BY 1, 2
+),
+recent AS (
+  SELECT l.service, l.measure, count(*) AS n, quantile_cont(v, 0.5) AS median, avg((v < low - 1e-9 OR v > high + 1e-9)::INTEGER) AS outside_share
+  FROM long l LEFT JOIN normal r ON r.service = l.service AND r.measure = l.measure WHERE split = 'test' GROUP BY 1, 2
+)
+SELECT service, measure, coalesce(r.n, 0) AS reference_windows, coalesce(t.n, 0) AS recent_windows, r.low AS reference_low,
+       r.median AS reference_median, r.high AS reference_high, t.median AS recent_median, t.outside_share
+FROM normal r FULL JOIN recent t USING (service, measure)"""

@@ -23,6 +23,7 @@ CASES = [
     ("tier_incident_recall_job", "TIER_INCIDENT_RECALL_SQL"),
     ("public_alerts_job", "PUBLIC_ALERTS_SQL"),
     ("alert_feed_job", "ALERT_FEED_SQL"),
+    ("alert_episodes_job", "ALERT_EPISODES_SQL"),
     ("stack_runs_job", "STACK_RUNS_SQL"),
     ("read_saved_results_job", "READ_SAVED_RESULTS_SQL"),
     ("window_study_summary_job", "WINDOW_STUDY_SUMMARY_SQL"),

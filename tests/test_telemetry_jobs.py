@@ -28,6 +28,8 @@ CASES = [
     ("default_truth_job", "DEFAULT_TRUTH_SQL", 1e-12),
     ("catalog_coverage_job", "CATALOG_COVERAGE_SQL", 0),
     ("incident_coverage_job", "INCIDENT_COVERAGE_SQL", 0),
+    ("incident_impact_job", "INCIDENT_IMPACT_SQL", 1e-9),
+    ("feature_drift_job", "FEATURE_DRIFT_SQL", 1e-9),
 ]
 
 
