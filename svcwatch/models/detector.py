@@ -10,6 +10,7 @@ Parquet). Everything is written with Spark, so any shared file system works.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -21,6 +22,7 @@ from svcwatch.models.features import fit_features, standard_scaling, standardize
 from svcwatch.models.isolation_forest import IsolationForestModel, IsolationSettings, fit_isolation_forest
 from svcwatch.models.random_forest import ForestSettings, fit_random_forest, score_random_forest
 from svcwatch.operators.windows import check_features
+from svcwatch.session import read_if_present
 
 RANDOM_FOREST = "random_forest"
 ISOLATION_FOREST = "isolation_forest"
@@ -85,10 +87,10 @@ class Detector:
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Detector":
-        try:
-            meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-        except Exception as exc:
-            raise MissingDetectorError(f"no detector stored at {path}") from exc
+        stored = read_if_present(spark, f"{path}/meta", "text")
+        if stored is None:
+            raise MissingDetectorError(f"no detector stored at {path}")
+        meta = json.loads(stored.first()[0])
         pipeline = PipelineModel.load(f"{path}/pipeline")
         forest = None
         if meta["kind"] == ISOLATION_FOREST:
@@ -107,6 +109,20 @@ class Detector:
         )
 
 
+def deploy(spark: SparkSession, detector: Detector, store: str) -> None:
+    """Save ``detector`` in a new folder of ``store``, then enter it as the deployed one; earlier ones stay."""
+    path = f"{store}/detectors/{uuid.uuid4().hex}"
+    detector.save(spark, path)
+    entry = spark.createDataFrame([(path,)], "path string").withColumn("deployed_at", F.current_timestamp())
+    entry.coalesce(1).write.mode("append").parquet(f"{store}/deployments")
+
+
+def deployed_detector(spark: SparkSession, store: str) -> Detector | None:
+    """The detector that was deployed last in ``store``, or None where there is none yet."""
+    entries = read_if_present(spark, f"{store}/deployments")
+    return None if entries is None else Detector.load(spark, entries.agg(F.max_by("path", "deployed_at")).first()[0])
+
+
 def fit_forest_detector(train: DataFrame, categorical, numeric, label_col: str, key_cols, window_seconds, settings: ForestSettings = ForestSettings()) -> Detector:
     """Fit the supervised detector on training rows."""
     check_features(list(categorical) + list(numeric))

@@ -74,3 +74,20 @@ def event_split(events: DataFrame, train_fraction: float = 0.6, validation_fract
 def normal_training_rows(split_rows: DataFrame, label_col: str = "anomaly_label") -> DataFrame:
     """Training rows with label 0, on which the isolation detector is fitted."""
     return split_rows.filter((F.col("split") == "train") & (F.col(label_col) == 0))
+
+
+def time_blocks(rows: DataFrame, blocks: int, time_col: str = "window_start") -> DataFrame:
+    """Number ``rows`` from block 0 on, with equally many distinct times in each ``block`` as far as possible."""
+    at = F.unix_micros(time_col)
+    sliced, starts = ranked_slices(rows.select(at.alias("at")), "at")
+    n = sum(size for _, _, size in starts)
+    if n < blocks:
+        raise SplitError(f"need at least {blocks} distinct times for {blocks} blocks, got {n}")
+    first = values_at_ranks(sliced, starts, "at", [-(-b * n // blocks) for b in range(1, blocks)])
+    return rows.withColumn("block", sum((at >= F.lit(v)).cast("int") for v in first.values()))
+
+
+def fold_of_blocks(blocked: DataFrame, validation: int) -> DataFrame:
+    """Train on the blocks before ``validation``, choose thresholds on it, and test on the one after; later rows are left out."""
+    split = F.when(F.col("block") < validation, "train").when(F.col("block") == validation, "validation").otherwise("test")
+    return blocked.filter(F.col("block") <= validation + 1).withColumn("split", split).drop("block")

@@ -67,7 +67,7 @@ def validate_config(spark: SparkSession, config: ExperimentConfig) -> None:
         raise InvalidConfigError("invalid configuration: " + ", ".join(errors))
 
 
-def _forest(config: ExperimentConfig) -> ForestSettings:
+def forest_settings(config: ExperimentConfig) -> ForestSettings:
     return ForestSettings(num_trees=config.num_trees, max_depth=config.max_depth, min_rows_per_leaf=config.min_rows_per_leaf, seed=config.seed)
 
 
@@ -93,7 +93,7 @@ def fit_window_detectors(split: DataFrame, config: ExperimentConfig) -> dict[str
     train, normal = split.filter(F.col("split") == "train"), splits.normal_training_rows(split)
     keys, measures = ["window_start", "service"], list(WINDOW_MEASURES)
     return _fit_both(
-        lambda: fit_forest_detector(train, ["service"], measures, "anomaly_label", keys, config.window_seconds, _forest(config)),
+        lambda: fit_forest_detector(train, ["service"], measures, "anomaly_label", keys, config.window_seconds, forest_settings(config)),
         lambda: fit_isolation_detector(train, normal, ["service"], measures, keys, config.window_seconds, _isolation(config)),
     )
 
@@ -103,12 +103,13 @@ def fit_event_detectors(split: DataFrame, config: ExperimentConfig) -> dict[str,
     train, normal = split.filter(F.col("split") == "train"), splits.normal_training_rows(split, "label")
     keys, cats, nums = ["event_seq"], list(EVENT_CATEGORICAL_FEATURES), list(EVENT_NUMERIC_FEATURES)
     return _fit_both(
-        lambda: fit_forest_detector(train, cats, nums, "label", keys, None, _forest(config)),
+        lambda: fit_forest_detector(train, cats, nums, "label", keys, None, forest_settings(config)),
         lambda: fit_isolation_detector(train, normal, cats, nums, keys, None, _isolation(config)),
     )
 
 
-def _score_rows(scored: DataFrame, run_id: int) -> DataFrame:
+def score_rows(scored: DataFrame, run_id: int) -> DataFrame:
+    """Scored windows as rows of the run ``run_id``."""
     return scored.select(F.lit(run_id).cast("bigint").alias("run_id"), *[c for c in ev.SCORE_COLUMNS if c != "run_id"])
 
 
@@ -118,7 +119,7 @@ def _evaluate(spark: SparkSession, scored_by_model: dict[str, DataFrame]) -> tup
     rows = None
     for i, m in enumerate(MODEL_ORDER):
         if m in scored_by_model:
-            part = _score_rows(scored_by_model[m], i)
+            part = score_rows(scored_by_model[m], i)
             rows = part if rows is None else rows.unionByName(part)
     rows = materialize(rows, "run-scores")
     thresholds = ev.select_threshold(rows, runs)
@@ -204,7 +205,7 @@ def _run_study(spark: SparkSession, labelled_events: DataFrame, output_dir: str,
         detectors = (fit_event_detectors if n is None else fit_window_detectors)(split[n], configs[i])
         holdout = split[n].filter(F.col("split") != "train")
         for k, model in enumerate(MODEL_ORDER):
-            _score_rows(detectors[model].score(holdout), len(MODEL_ORDER) * i + k).write.parquet(f"{scores}/fit={i}/{model}")
+            score_rows(detectors[model].score(holdout), len(MODEL_ORDER) * i + k).write.parquet(f"{scores}/fit={i}/{model}")
         return detectors if n is not None else {}
 
     with ThreadPoolExecutor(max_workers=max(1, int(parallelism))) as pool:

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from svcwatch.models import features as feats
-from svcwatch.models.detector import Detector, MissingDetectorError, fit_forest_detector, fit_isolation_detector
+from svcwatch.models.detector import Detector, MissingDetectorError, deploy, fit_forest_detector, fit_isolation_detector
 from svcwatch.models.random_forest import ForestSettings
 from svcwatch.operators import splits
 from svcwatch.operators.windows import events_as_windows
 from svcwatch.plans import experiments as exp
+from svcwatch.plans import retraining
 from svcwatch.plans import telemetry_jobs as tj
 from svcwatch.schemas import EVENT_CATEGORICAL_FEATURES, EVENT_NUMERIC_FEATURES, WINDOW_MEASURES
 from svcwatch.session import materialize, new_work_dir
+from svcwatch.streaming.scoring import decide
 
 WINDOW_KEYS = ["window_start", "service"]
 
@@ -87,24 +91,23 @@ def event_isolation_forest_job(spark: SparkSession, root: str) -> DataFrame:
     return detector.score(split.filter(F.col("split") != "train")).select("event_seq", "split", "anomaly_score")
 
 
-def _saved_window_detector(spark: SparkSession, root: str, kind: str) -> tuple[str, DataFrame]:
-    path = new_work_dir(spark, f"detector-{kind}")
-    if kind == "random_forest":
-        window_random_forest_job(spark, root, path)
-    else:
-        window_isolation_forest_job(spark, root, path)
+def _saved_window_detector(spark: SparkSession, root: str, kind: str, saved: str | None) -> tuple[str, DataFrame]:
+    path = saved or new_work_dir(spark, f"detector-{kind}")
+    if not saved:
+        fit = window_random_forest_job if kind == "random_forest" else window_isolation_forest_job
+        fit(spark, root, path)
     return path, tj.labelled_windows(spark, root, 60)
 
 
-def score_random_forest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Load a saved window forest and score every window of the telemetry."""
-    path, windows = _saved_window_detector(spark, root, "random_forest")
+def score_random_forest_job(spark: SparkSession, root: str, detector_path: str | None = None) -> DataFrame:
+    """Load a saved window forest, fitted here if no path is given, and score every window of the telemetry."""
+    path, windows = _saved_window_detector(spark, root, "random_forest", detector_path)
     return Detector.load(spark, path).score(windows).select(*WINDOW_KEYS, "window_end", "anomaly_score")
 
 
-def score_isolation_forest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Load a saved window isolation forest and score every window of the telemetry."""
-    path, windows = _saved_window_detector(spark, root, "isolation_forest")
+def score_isolation_forest_job(spark: SparkSession, root: str, detector_path: str | None = None) -> DataFrame:
+    """Load a saved isolation forest, fitted here if no path is given, and score every window of the telemetry."""
+    path, windows = _saved_window_detector(spark, root, "isolation_forest", detector_path)
     return Detector.load(spark, path).score(windows).select(*WINDOW_KEYS, "window_end", "anomaly_score")
 
 
@@ -153,3 +156,37 @@ def extend_study_job(spark: SparkSession, root: str, output_dir: str | None = No
     events = materialize(tj.labelled_events(spark, root), "study-input")
     exp.detection_study(spark, events, out, seeds=[42], window_lengths=[30])
     return exp.extend_study(spark, events, out, seeds=[42, 7], window_lengths=[30, 60])
+
+
+def score_with_saved_detectors_job(spark: SparkSession, root: str, detector_paths: list[str] | None = None) -> DataFrame:
+    """Decisions of detectors given by their paths for all windows of the telemetry; the incident manifest isn't read.
+
+    Without paths, a window experiment first saves the two that are used.
+    """
+    if detector_paths is None:
+        out = new_work_dir(spark, "saved-detectors")
+        window_experiment_job(spark, root, out)
+        detector_paths = [f"{out}/detectors/{model}" for model in exp.MODEL_ORDER]
+    detectors = [Detector.load(spark, path) for path in detector_paths]
+    windows = {n: materialize(tj.window_features_job(spark, root, n), "windows") for n in {d.window_seconds for d in detectors}}
+    columns = ["window_start", "window_end", "service", "anomaly_score", "threshold", "prediction"]
+    decided = [decide(d, windows[d.window_seconds]).select(F.lit(d.kind).alias("model"), *columns) for d in detectors]
+    return reduce(DataFrame.union, decided)
+
+
+def walk_forward_evaluation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Both detectors retrained on all windows so far and tested on the next period, four times."""
+    return retraining.walk_forward(spark, tj.labelled_windows(spark, root, 60))
+
+
+def retrain_detector_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Refit the detector deployed in ``store`` and keep the better one.
+
+    Without a store, one is made with a detector that saw the telemetry up to two periods before the last.
+    """
+    windows = materialize(tj.labelled_windows(spark, root, 60), "labelled-windows")
+    if store is None:
+        store = new_work_dir(spark, "deployed")
+        earlier = splits.fold_of_blocks(splits.time_blocks(windows, retraining.BLOCKS), retraining.BLOCKS - 3)
+        deploy(spark, retraining.calibrated_forest(spark, earlier), store)
+    return retraining.retrain_detector(spark, windows, store)

@@ -98,6 +98,10 @@ def ingest_feed(spark: SparkSession, source_dir: str, out_dir: str, files_per_tr
 
 
 def feed_events(feed: DataFrame) -> DataFrame:
-    """Typed events of a feed (batch or stream) with their arrival time, ready for windowing."""
-    parsed = parse_payload(feed)
+    """Typed events of a feed (batch or stream) with their arrival time, ready for windowing.
+
+    An event without a sequence number gets one of its own from its feed
+    offset, below zero, so that each of them counts.
+    """
+    parsed = parse_payload(feed).withColumn("event_seq", F.coalesce("event_seq", -1 - F.col("feed_offset")))
     return parsed.select(*FIELD_TYPES.keys(), "received_at", "feed_offset")

@@ -134,3 +134,11 @@ def test_feed_events_without_sequence_number_are_each_appended_once(spark, odd):
     assert accepted.filter(F.col("event_seq").isNull()).count() == 6
     assert accepted.filter(F.col("event_seq").isNotNull()).count() == 4
     assert accepted.count() == accepted.select("feed_offset").distinct().count()
+
+
+def test_feed_events_without_sequence_number_all_count_in_windows(spark):
+    # Made-up feed: three events of one minute that lack an event_seq.
+    payload = '{"timestamp": "2026-01-01T09:00:0%dZ", "service": "a", "event_type": "request", "response_time_ms": 10, "cpu_usage": 1, "memory_usage": 1, "status_code": 200, "log_level": "INFO"}'
+    feed = spark.createDataFrame([(i, 0, payload % i) for i in range(3)], "feed_offset long, source_partition int, payload string")
+    events = ingest.feed_events(feed.withColumn("received_at", F.timestamp_seconds(F.lit(1767258060))))
+    assert [r.log_count for r in sw.batch_windows(events, 60, 3600).collect()] == [3]
