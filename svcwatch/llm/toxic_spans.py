@@ -192,12 +192,16 @@ def _lookup(lexicon: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(np.append(lexicon, np.uint64(0))[at] == keys, at, len(lexicon)) if len(lexicon) else np.zeros(keys.shape, np.int64)
 
 
-def sample_labelled(labelled: DataFrame, label: str = "toxic", most: int = SAMPLE) -> tuple[list[str | None], np.ndarray]:
-    """At most ``most`` labelled texts, chosen by a hash of their ids, a third of them toxic if there are so many."""
+def sample_labelled(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = SAMPLE) -> tuple[list[str | None], np.ndarray]:
+    """At most ``most`` labelled texts, chosen by a hash of their ids, a third of them toxic if there are so many.
+
+    Only ids are matched to choose them. The chosen ones, ``most`` at most, are
+    then broadcast, so texts never move but for the sample's own.
+    """
     order = F.xxhash64(F.col("doc_id"), F.lit("sample"))
-    ids = labelled.select("doc_id", label)
+    ids = labels.select("doc_id", label).join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = [ids.where(F.col(label) == y).orderBy(order).limit(n) for y, n in ((1, most // 3), (0, most - most // 3))]
-    rows = labelled.select("doc_id", "text", label).join(chosen[0].union(chosen[1]).select("doc_id").distinct(), "doc_id").orderBy(order).limit(most).collect()
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1]).distinct()), "doc_id").orderBy(order).limit(most).collect()
     return [r.text for r in rows], np.array([r[label] == 1 for r in rows], bool)
 
 
@@ -242,7 +246,7 @@ def held_out() -> Column:
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> SpanModel:
     """Fit on the labelled documents that aren't held out."""
     told = labels.select("doc_id", "toxic").where(F.col("toxic").isNotNull() & ~held_out())
-    return fit_spans(*sample_labelled(docs.select("doc_id", "text").join(told, "doc_id")))
+    return fit_spans(*sample_labelled(docs, told))
 
 
 def score_documents_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from svcwatch.llm.toxic_spans import SpanModel, fit_spans, held_out, score_toxicity, word_marginals
+from svcwatch.llm.toxic_spans import SpanModel, fit_spans, held_out, sample_labelled, score_toxicity, word_marginals
 from tests.llm.texts import ODD, WORDS
 
 
@@ -53,3 +53,12 @@ def test_odd_texts_and_fits(spark):
         assert len(got) == len(ODD) + 1 and all(0 <= r.score <= 1 for r in got)
     assert docs.where(held_out()).count() < docs.count()
     assert score_toxicity(docs.limit(0), fit_spans([], np.zeros(0, bool))).count() == 0
+
+
+def test_sample_has_labelled_documents_only(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(40)] + [(None, "x")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(10, 60)], "doc_id long, toxic int")
+    texts, toxic = sample_labelled(docs, labels)
+    assert {t: bool(y) for t, y in zip(texts, toxic)} == {f"text {i}": i % 4 == 0 for i in range(10, 40)} and len(texts) == 30
+    texts, toxic = sample_labelled(docs, labels, most=6)
+    assert len(set(texts)) == 6 and toxic.sum() == 2
