@@ -115,16 +115,28 @@ def connect_sets(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
         return group
     points = np.stack([np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets]).astype(np.int32)
     tree = CountTree(points)
-    for i in range(n):
-        # Pairs within the largest group are connected already, and any other pair has a set outside it.
-        if i % 64 == 0:
-            largest = np.bincount(group).argmax()
-        if group[i] == largest:
-            continue
+
+    def visit(i: int) -> None:
+        """Join set ``i`` with all that it matches."""
         others = tree.overlapping(points[i], -(-size[i] * percent // 100), group == group[i])
         while len(others):
             join(i, match(i, others[:64]))
             others = others[64:][group[others[64:]] != group[i]]
+
+    waiting = []
+    for i in range(n):
+        # Sets of the largest group wait, as most of them stay connected with each other.
+        if i % 64 == 0:
+            largest = np.bincount(group).argmax()
+        if group[i] == largest:
+            waiting.append(i)
+        else:
+            visit(i)
+    # Another group may have become the largest meanwhile. Only sets of a single group can do without a visit: any other pair has a visited set.
+    bulk = np.bincount(group[waiting]).argmax() if waiting else 0
+    for i in waiting:
+        if group[i] != group[bulk]:
+            visit(i)
     return group
 
 

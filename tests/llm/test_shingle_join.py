@@ -66,6 +66,16 @@ def test_links_within_a_cluster():
         assert list(connect_sets(sets)) == want
 
 
+def test_long_chains_stay_whole():
+    """Sets that each match only the next one, in any order."""
+    rng = np.random.default_rng(5)
+    for n in (70, 200, 400):
+        for _ in range(5):
+            line = np.arange(7 * n + 120, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            sets = [np.sort(line[7 * i : 7 * i + 120]) for i in rng.permutation(n)]
+            assert not connect_sets(sets).any()
+
+
 def components_of(n, links):
     label = list(range(n))
     for a, b in links:
