@@ -3,7 +3,9 @@
 Every rule becomes one glob over a canonical URL, ``*.host/path*``, where the
 first ``*`` stands for subdomains and so never takes a slash. The globs are
 packed end to end into the bits of a few 64-bit words, and one Shift-And step
-a character moves all rules on at once, over all URLs of a batch together.
+a byte moves all rules on at once, over all URLs of a batch together. Rules
+can have wildcards of their own: ``*`` for any characters and ``?`` for one,
+in the host without slashes.
 """
 
 from __future__ import annotations
@@ -38,22 +40,37 @@ def url_path(url: Column) -> Column:
 class RuleAutomaton:
     """All rules' globs in one Shift-And automaton of as many 64-bit words as they need.
 
-    A rule's bits are one for each byte of ``.host/path``. Its first bit can
-    be entered again at every character of the host, which is the glob's
-    leading ``*``; its last bit, once reached, is kept as a match.
+    A rule's bits are one for each byte of ``.host/path``, a ``?`` being one
+    too. Its first bit can be entered again at every character of the host,
+    which is the glob's leading ``*``; its last bit, once reached, is kept as
+    a match. Any other ``*`` lets the bit before it stay set.
     """
 
     def __init__(self, rules: Sequence[str]):
-        globs = [("." + rule).encode() for rule in rules]
-        self.words = max(1, -(-sum(map(len, globs)) // 64))
+        globs = [("." + rule).rstrip("*").encode() for rule in rules]  # the path may go on in any case
+        self.words = max(1, -(-sum(len(g) - g.count(b"*") for g in globs) // 64))
         self.takes = np.zeros((256, self.words), np.uint64)  # bits that a byte may set
+        self.keeps = np.zeros((256, self.words), np.uint64)  # bits that stay set over a byte
         self.first = np.zeros(self.words, np.uint64)
         self.last: list[tuple[int, np.uint64]] = []
         at = 0
         for glob in globs:
             self.first[at // 64] |= np.uint64(1 << at % 64)
-            for byte in glob:
-                self.takes[byte, at // 64] |= np.uint64(1 << at % 64)
+            path = glob.index(b"/")
+            for i, byte in enumerate(glob):
+                any_byte = np.arange(256)
+                if i < path:
+                    any_byte = any_byte[any_byte != ord("/")]
+                if byte == ord("*"):
+                    self.keeps[any_byte, (at - 1) // 64] |= np.uint64(1 << (at - 1) % 64)
+                    continue
+                word, bit = at // 64, np.uint64(1 << at % 64)
+                if byte == ord("?"):  # one character: its first byte, then those that continue it
+                    inner = any_byte & 0xC0 == 0x80
+                    self.takes[any_byte[~inner], word] |= bit
+                    self.keeps[any_byte[inner], word] |= bit
+                else:
+                    self.takes[byte, word] |= bit
                 at += 1
             self.last.append(((at - 1) // 64, np.uint64(1 << (at - 1) % 64)))
 
@@ -62,7 +79,7 @@ class RuleAutomaton:
 
         A text leaves the scan at its end, or as soon as no rule can still
         match, so one very long URL costs no more than its host and the
-        longest rule.
+        longest rule, unless it reached a ``*`` in a rule's path.
         """
         seen = np.zeros((len(offsets) - 1, self.words), np.uint64)
         rows = np.flatnonzero(np.diff(offsets))
@@ -75,7 +92,7 @@ class RuleAutomaton:
             moved[:, 1:] |= state[:, :-1] >> np.uint64(63)
             moved &= ~self.first  # a rule's last bit doesn't run into the next rule
             moved |= self.first * in_host[:, None].astype(np.uint64)
-            state = moved & self.takes[byte]
+            state = moved & self.takes[byte] | state & self.keeps[byte]
             seen[rows] |= state
             in_host &= byte != ord("/")
             at = at + 1
@@ -88,7 +105,8 @@ def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str]], url: str = "ur
     """Add ``host``, ``path``, the longest ``rule`` that fits and its ``verdict`` to every row.
 
     ``rules`` are (verdict, ``host/path``) pairs. A rule fits its host and all
-    subdomains where the URL's path starts with the rule's. Without a fitting
+    subdomains where the URL's path starts with the rule's; ``*`` in it stands
+    for any characters and ``?`` for one, no slash in the host. Without a fitting
     rule, ``rule`` is null and the verdict is ``default``. A null URL, or one
     without ``://``, has an empty host and path and fits no rule. Columns of
     the input that bear one of the four names are replaced. Repeated rows

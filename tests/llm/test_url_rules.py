@@ -29,6 +29,27 @@ def test_rules_match_a_plain_search(spark, rules):
     assert got == {i: judged(u, rules) for i, u in enumerate(urls)}
 
 
+def test_wildcards_match_a_plain_glob_search(spark):
+    rules = ["example.com/*/ads/", "example.com/a?/x", "*.shop.net/", "sh?p.net/*", "*/track*er?.js", "ex*.org/p**q/?*z", "a?b.net/", "net/ß?/*é/end", "x*y.com/" + "long/" * 14 + "*/tail"]
+    urls = [u for u in URLS if u and len(u) < 100] + [f"http://{host}{path}" for host in ("example.com", "www.example.com", "shop.net", "a.shop.net", "shp.net", "extra.org", "a.b.net", "aéb.net", "aééb.net", "x.y.com", "xy.com") for path in (
+        "", "/", "/ads/", "/a/ads/", "/a/b/ads/1", "//ads/", "/*/ads/", "/ab/x", "/aé/x", "/a日/x", "/a/x", "/aéé/x", "/js/x.com/", "/track/er1.js", "/a/tracker.js", "/tracker日.js", "/pq/z", "/pq/az", "/p/q/日/z", "/ßa/é/end", "/ßé/xé/end", "/ß/é/end", "/a.shop.net/",
+        "/" + "long/" * 14 + "x/tail", "/" + "long/" * 14 + "tail",
+    )]
+    docs = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+
+    def pattern(rule):
+        host, path = rule.split("/", 1)
+        host, path = (re.escape(part).replace(r"\*", many).replace(r"\?", one) for part, many, one in ((host, "[^/]*", "[^/]"), (path, ".*", ".")))
+        return re.compile(rf"(?s)[^/]*\.{host}/{path}")
+
+    for rule in rules:
+        got = {urls[r.page_id] for r in judge_urls(docs, [("block", rule)]).where("verdict = 'block'").collect()}
+        want = {u for u in urls if pattern(rule).match("." + "".join(judged(u, [])[:2]))}
+        assert got == want and want, rule
+    together = {urls[r.page_id]: r.rule for r in judge_urls(docs, [("block", rule) for rule in rules]).collect()}
+    assert together == {u: max((r for r in rules if pattern(r).match("." + "".join(judged(u, [])[:2]))), key=len, default=None) for u in urls}
+
+
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), SITE_RULES).count() == 0
 
