@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from svcwatch.functions.expressions import clip_round, normal_draw, seconds_between, uniform_draw
-from svcwatch.operators.quality import DEFAULT_CLIP_BOUNDS
+from svcwatch.functions.expressions import normal_draw, seconds_between, uniform_draw
+from svcwatch.operators.quality import clip_measurements
 from svcwatch.schemas import NORMAL
 
 MANIFEST_COLUMNS = ("incident_id", "service", "anomaly_type", "start_time", "end_time", "severity")
@@ -139,8 +139,9 @@ def inject_faults(labelled: DataFrame, seed: int = 42, bounds: dict | None = Non
 
     Every draw is derived from a hash of ``(seed, event_seq, draw name)``, so
     the output is the same for the same seed whatever the partitioning.
-    Events with label 0 keep their values exactly; faulted events are then
-    clipped and rounded. An incident without a severity has no effect.
+    An incident without a severity has no effect. Then the measurements of
+    all events, normal ones included, are clipped and rounded, so that nothing
+    but the faults tells them apart.
 
     ==============================  =============================================
     type                            effect (s is the severity)
@@ -154,7 +155,6 @@ def inject_faults(labelled: DataFrame, seed: int = 42, bounds: dict | None = Non
                                     status 429 or 500 w.p. 0.20 + 0.35s
     ==============================  =============================================
     """
-    bounds = {**DEFAULT_CLIP_BOUNDS, **(bounds or {})}
     key = F.col("event_seq")
     s = F.col("severity")
     kind = F.col("anomaly_type")
@@ -204,12 +204,7 @@ def inject_faults(labelled: DataFrame, seed: int = 42, bounds: dict | None = Non
     faulted = labelled.withColumns(
         {"response_time_ms": new_rt, "cpu_usage": new_cpu, "memory_usage": new_mem, "status_code": new_status, "log_level": new_level}
     )
-    return faulted.withColumns(
-        {
-            name: F.when(active, clip_round(name, lo, hi)).otherwise(F.col(name))
-            for name, (lo, hi) in bounds.items()
-        }
-    )
+    return clip_measurements(faulted, bounds)
 
 
 def resolve_overlaps(incidents: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:

@@ -15,12 +15,12 @@ so a restart from the checkpoint neither loses nor doubles anything.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from svcwatch.operators.quality import errors_column
+from svcwatch.session import read_if_present
 from svcwatch.sources.feed import FIELD_TYPES, parse_payload
 from svcwatch.streaming.replay import file_stream, run_available
 
@@ -67,10 +67,7 @@ def _append_accepted(spark: SparkSession, checked: DataFrame, path: str) -> None
         .withColumn("event_date", F.to_date("timestamp"))
     )
     dates = [r[0] for r in accepted.select("event_date").distinct().collect()]
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        stored = None  # nothing appended yet
+    stored = read_if_present(spark, path)
     if stored is not None:
         existing = _event_key(stored.filter(F.col("event_date").isin(dates)).select("event_seq", "feed_offset")).select("event_seq", "_alone")
         cond = accepted["event_seq"].eqNullSafe(existing["event_seq"]) & accepted["_alone"].eqNullSafe(existing["_alone"])

@@ -39,7 +39,7 @@ def test_every_run_without_positives_is_named(spark, caplog):
     assert len(caplog.records) == 30
 
 
-def test_flush_uses_the_streams_own_skew_limit_and_ends_it(spark):
+def test_flush_uses_the_streams_own_delay_and_ends_it(spark):
     start = dt.datetime(2026, 3, 2, 12)
     row = lambda seq, seconds, delay: {f.name: None for f in TELEMETRY_SCHEMA} | {
         "event_seq": seq, "timestamp": start + dt.timedelta(seconds=seconds), "received_at": start + dt.timedelta(seconds=seconds + delay), "service": "a",
@@ -47,7 +47,7 @@ def test_flush_uses_the_streams_own_skew_limit_and_ends_it(spark):
     }
     raw = spark.createDataFrame([row(1, 0, 0), row(2, 10, 7200)], TELEMETRY_SCHEMA)  # the second arrives two hours late
     out = new_work_dir(spark, "test-flush")
-    flushed, mark = sw.flush_windows(spark, raw, out, 60, 60, skew_seconds=6 * 3600)
+    flushed, mark = sw.flush_windows(spark, raw, out, 60, 6 * 3600, delay_seconds=60)
     assert [r.log_count for r in flushed.collect()] == [2] and mark == start - dt.timedelta(seconds=50)
     with pytest.raises(sw.StreamFinishedError):
         sw.start_window_stream(spark, out, out)

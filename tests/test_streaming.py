@@ -33,14 +33,13 @@ def test_restart_from_checkpoint_neither_repeats_nor_loses_windows(spark, sf001)
     raw = spark.read.parquet(f"{sf001}/telemetry.parquet")
     work = new_work_dir(spark, "test-restart")
     bounds = replay.slice_bounds(raw, 6)
-    replay.stage_slices(raw, f"{work}/input", bounds, range(0, 3))
+    replay.stage_slices(raw, f"{work}/input", bounds, range(0, 5))
     sw.start_window_stream(spark, f"{work}/input", f"{work}/out")
     first = spark.read.parquet(f"{work}/out/emitted").count()
-    replay.stage_slices(raw, f"{work}/input", bounds, range(3, 6))
+    replay.stage_slices(raw, f"{work}/input", bounds, range(5, 6))
     sw.start_window_stream(spark, f"{work}/input", f"{work}/out")
     flushed, _ = sw.flush_windows(spark, raw, f"{work}/out")
-    emitted = spark.read.parquet(f"{work}/out/emitted")
-    everything = emitted.unionByName(flushed)
+    everything = sw.closed_windows(spark, f"{work}/out").unionByName(flushed)
     assert first > 0
     assert everything.count() == everything.select("window_start", "service").distinct().count()
     batch = sw.batch_windows(sw.typed_events(raw), 60, sw.DEFAULT_LATENESS_SECONDS)
@@ -99,7 +98,7 @@ def test_large_slices_stage_as_several_files_read_one_slice_per_trigger(spark, s
     assert staged.exceptAll(raw).count() == 0 and raw.exceptAll(staged).count() == 0
     sw.start_window_stream(spark, f"{work}/input", f"{work}/out", files_per_trigger=plan.files_per_slice)
     flushed, _ = sw.flush_windows(spark, raw, f"{work}/out")
-    everything = spark.read.parquet(f"{work}/out/emitted").unionByName(flushed)
+    everything = sw.closed_windows(spark, f"{work}/out").unionByName(flushed)
     assert everything.count() == everything.select("window_start", "service").distinct().count()
     assert_same_rows(
         everything.select("window_start", "window_end", "service", *sw.FEATURE_COLUMNS), sf001, sql.STREAM_WINDOW_FEATURES_SQL, tol=1e-9
