@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from svcwatch.llm.arrays import binary_rows, offsets_of, slices, take_rows, text_bytes
+from svcwatch.llm.known_words import KnownWords
 from svcwatch.sources.tables import read_table
 
 SPACE = "▁"
 START = 3  # first characters by which the lengths of arcs are known
-_CACHED = 300_000  # words, and pairs of pieces, that a worker keeps before it starts anew
+_PAIRS = 200_000  # pairs of pieces that a worker keeps before it starts anew, about 20 MB
 
 
 class PieceTransducer:
@@ -54,7 +55,7 @@ class PieceTransducer:
         self.lengths = {start: sorted({1, *found, *(n for n in range(2, START) if start[:n] in self.arcs)}, reverse=True) for start, found in lengths.items()}
         self.n_ids = n
         self.pairs: dict[int, bool] = {}
-        self.words: dict[bytes, bytes] = {}  # ids as 32-bit numbers
+        self.words = KnownWords()
         outputs = [b""] * n
         for piece, i in self.arcs.items():
             outputs[i] = piece.replace(SPACE, " ").encode()
@@ -135,14 +136,13 @@ class PieceTransducer:
         cut[offsets[:-1][begun]] = True
         cuts = np.append(np.flatnonzero(cut), len(data))
         coded = binary_rows(data, cuts).dictionary_encode()
-        for kept in (self.words, self.pairs):
-            if len(kept) > _CACHED:
-                kept.clear()
+        if len(self.pairs) > _PAIRS:
+            self.pairs.clear()
         ids = []
         for word in coded.dictionary.to_pylist():
-            found = self.words.get(word)
+            found = self.words.ids.get(word)
             if found is None:
-                found = self.words[word] = array("i", self.shortest_path(word.decode().replace(" ", SPACE))).tobytes()
+                found = self.words.keep(word, array("i", self.shortest_path(word.decode().replace(" ", SPACE))).tobytes())
             ids.append(found)
         lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         values = np.frombuffer(b"".join(ids), np.int32)

@@ -26,6 +26,7 @@ from svcwatch.sources.tables import read_table
 
 PREFIXES = (4, 5, 6)  # bytes
 SAMPLE = 3000  # labelled documents that a fit reads at most, a third of them toxic if there are so many
+SLICE = 1_000_000  # bytes of text scored at once; evidence takes about forty times as much memory
 _PLAIN = np.full(256, 32, np.uint8)
 _PLAIN[[c for c in range(256) if c >= 128 or chr(c).isalnum()]] = [c for c in range(256) if c >= 128 or chr(c).isalnum()]
 
@@ -217,7 +218,7 @@ def score_toxicity(docs: DataFrame, model: SpanModel, text: str = "text") -> Dat
     kept = docs.drop("score", "toxic_spans")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, SLICE):
             data, offsets = text_bytes(batch[text])
             starts, ends, keys, counts = word_evidence(data, offsets)
             found = _lookup(model.keys, keys)

@@ -15,8 +15,8 @@ from functools import lru_cache
 import numpy as np
 
 from svcwatch.llm.arrays import SPACES, binary_rows, offsets_of, take_rows
+from svcwatch.llm.known_words import KnownWords
 
-_CACHED = 500_000  # words that a worker keeps; then it starts anew, so that its memory is bounded
 _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 _STOP = np.array([chr(b) in ".,!?;:" for b in range(256)])
 
@@ -58,7 +58,7 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
-        self.known: dict[bytes, bytes] = {}  # ids as 32-bit numbers, which take a third of the memory of a tuple
+        self.known = KnownWords()
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode()
@@ -72,14 +72,10 @@ class TextEncoder:
         cuts = word_cuts(data, offsets)
         coded = binary_rows(data, cuts).dictionary_encode()
         words, known = coded.dictionary.to_pylist(), self.known
-        if len(known) > _CACHED:
-            known.clear()
         ids = []
         for word in words:
-            found = known.get(word)
-            if found is None:
-                found = known[word] = self._word(word)
-            ids.append(found)
+            found = known.ids.get(word)
+            ids.append(known.keep(word, self._word(word)) if found is None else found)
         lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         values = np.frombuffer(b"".join(ids), np.uint32)
         out, per_word = take_rows(values, offsets_of(lengths), coded.indices.to_numpy())
