@@ -12,12 +12,12 @@ from svcwatch.llm.shingle_join import connect_sets, link_documents_job, shingle_
 from tests.llm.texts import prose, rows
 
 
-def brute(docs):
-    """{id: (set size, smallest connected id)} from all pairs."""
+def brute(docs, length=4):
+    """{id: (set size, smallest connected id)} from all pairs of sets of ``length`` words."""
     sets = {}
     for i, text in docs:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda c: c[0].lower(), text or ""))
-        sets[i] = {tuple(words[k : k + 4]) for k in range(len(words) - 3)} if len(words) > 3 else {tuple(words)} - {()}
+        sets[i] = {tuple(words[k : k + length]) for k in range(len(words) - length + 1)} if len(words) >= length else {tuple(words)} - {()}
     root = {i: i for i in sets}
 
     def top(i):
