@@ -111,3 +111,38 @@ def feature_drift(split_windows: DataFrame) -> DataFrame:
     return counts.join(reference, keys, "left").join(recent, keys, "left").select(
         *keys, "reference_windows", "recent_windows", "reference_low", "reference_median", "reference_high", "recent_median", "outside_share"
     )
+
+
+# Levels of the reliability report by the columns that they don't group by, as ``grouping_id`` numbers them.
+REPORT_LEVELS = {0: "service", 1: "team", 3: "tier", 7: "all"}
+
+
+def reliability_report(decided: DataFrame, services: DataFrame) -> DataFrame:
+    """Traffic, failures, incidents and alerts per service, owner team, tier and overall, from one pass over decided windows.
+
+    ``decided`` are labelled windows with a ``prediction``. Distinct counts are
+    exact at every level: an incident or minute that two services share
+    counts once in their team. Services that the catalog lacks have the tier
+    'uncatalogued'. Columns that a level doesn't group by are null.
+    """
+    catalog = services.select("service", "tier", "owner_team").dropDuplicates(["service"])
+    anomalous, alert = F.col("anomaly_label") == 1, F.col("prediction") == 1
+    rows = decided.join(catalog, "service", "left").select(
+        F.coalesce("tier", F.lit("uncatalogued")).alias("tier"), "owner_team", "service", F.col("service").alias("_name"), "log_count",
+        F.round(F.col("error_rate") * F.col("log_count")).cast("bigint").alias("_failed"), "incident_id", alert.cast("bigint").alias("_alert"),
+        F.when(anomalous, F.col("window_start")).alias("_minute"), F.when(alert, F.col("incident_id")).alias("_alerted"),
+    )
+    columns = ["tier", "owner_team", "service"]
+    totals = rows.groupingSets([columns, columns[:2], columns[:1], []], *columns).agg(
+        F.grouping_id().alias("_level"),
+        F.count_distinct("_name").alias("services"),
+        F.sum("log_count").alias("events"),
+        F.sum("_failed").alias("failed_events"),
+        F.count_distinct("incident_id").alias("incidents"),
+        F.count_distinct("_minute").alias("incident_minutes"),
+        F.sum("_alert").alias("alerts"),
+        F.count_distinct("_alerted").alias("incidents_alerted"),
+    )
+    level = F.element_at(F.create_map(*[F.lit(x) for pair in REPORT_LEVELS.items() for x in pair]), F.col("_level").cast("int"))
+    measures = ["services", "events", "failed_events", "incidents", "incident_minutes", "alerts", "incidents_alerted"]
+    return totals.select(level.alias("level"), *columns, *measures)

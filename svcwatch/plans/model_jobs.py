@@ -12,12 +12,16 @@ from svcwatch.models import features as feats
 from svcwatch.models.detector import Detector, MissingDetectorError, deploy, fit_forest_detector, fit_isolation_detector
 from svcwatch.models.random_forest import ForestSettings
 from svcwatch.operators import splits
+from svcwatch.operators.as_of import as_of_join
+from svcwatch.operators.reports import reliability_report
+from svcwatch.operators.sliding import sliding_features
 from svcwatch.operators.windows import events_as_windows
 from svcwatch.plans import experiments as exp
 from svcwatch.plans import retraining
 from svcwatch.plans import telemetry_jobs as tj
 from svcwatch.schemas import EVENT_CATEGORICAL_FEATURES, EVENT_NUMERIC_FEATURES, WINDOW_MEASURES
 from svcwatch.session import materialize, new_work_dir
+from svcwatch.sources.tables import read_table
 from svcwatch.streaming.scoring import decide
 
 WINDOW_KEYS = ["window_start", "service"]
@@ -174,6 +178,39 @@ def score_with_saved_detectors_job(spark: SparkSession, root: str, detector_path
     return reduce(DataFrame.union, decided)
 
 
+def saved_forest(spark: SparkSession, root: str, path: str | None) -> Detector:
+    """The window forest saved at ``path``; without one, that of a window experiment on the folder's telemetry."""
+    if path is None:
+        out = new_work_dir(spark, "saved-detectors")
+        window_experiment_job(spark, root, out)
+        path = f"{out}/detectors/random_forest"
+    return Detector.load(spark, path)
+
+
+def sliding_detection_job(
+    spark: SparkSession, root: str, detector_path: str | None = None, window_seconds: int = 60, slide_seconds: int = 15
+) -> DataFrame:
+    """Overlapping windows scored by a saved forest, so that a window boundary can't hide an incident."""
+    detector = saved_forest(spark, root, detector_path)
+    windows = sliding_features(tj.valid_telemetry(spark, root), window_seconds, slide_seconds)
+    return decide(detector, windows).select(*windows.columns, "anomaly_score", "threshold", "prediction")
+
+
+def event_alert_state_job(spark: SparkSession, root: str, detector_path: str | None = None) -> DataFrame:
+    """Every event with the decision about its service that was in force when it happened."""
+    detector = saved_forest(spark, root, detector_path)
+    events = materialize(tj.valid_telemetry(spark, root).select("event_seq", "timestamp", "service", "status_code"), "events")
+    decisions = decide(detector, tj.window_features_job(spark, root)).select("service", F.col("window_end").alias("decided_at"), "anomaly_score", "prediction")
+    return as_of_join(events, materialize(decisions, "decisions"), "service", "timestamp", "decided_at", ["decided_at", "anomaly_score", "prediction"])
+
+
+def reliability_report_job(spark: SparkSession, root: str, detector_path: str | None = None) -> DataFrame:
+    """Traffic, failures, incidents and alerts of every service, team and tier, and overall."""
+    detector = saved_forest(spark, root, detector_path)
+    decided = materialize(decide(detector, tj.labelled_windows(spark, root)), "decided-windows")
+    return reliability_report(decided, read_table(spark, root, "services"))
+
+
 def walk_forward_evaluation_job(spark: SparkSession, root: str) -> DataFrame:
     """Both detectors retrained on all windows so far and tested on the next period, four times."""
     return retraining.walk_forward(spark, tj.labelled_windows(spark, root, 60))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from svcwatch.operators import incidents as inc
-from svcwatch.operators import quality, reports, splits, windows
+from svcwatch.operators import latency, quality, reports, splits, window_store, windows
 from svcwatch.schemas import WINDOW_FEATURES
 from svcwatch.session import materialize, new_work_dir
 from svcwatch.sources.feed import parse_json_events
@@ -131,6 +131,33 @@ def build_labelled_windows_job(
     return read_labelled_windows(spark, path, window_seconds)
 
 
+def refresh_labelled_windows_job(
+    spark: SparkSession, root: str, window_seconds: int = DEFAULT_WINDOW_SECONDS, store: str | None = None, last_seconds: int = 6 * 3600
+) -> DataFrame:
+    """Store the windows of all telemetry but that received in the last hours, then bring the rest into the table.
+
+    Returns the table with what the second load did to each window.
+    """
+    store = store or new_work_dir(spark, "window-store")
+    raw, manifest = telemetry(spark, root), incidents(spark, root)
+    latest = raw.agg(F.max(F.unix_micros("received_at"))).first()[0] or 0
+    early = F.coalesce(F.unix_micros("received_at") < latest - last_seconds * 1_000_000, F.lit(False))
+    window_store.add_telemetry(raw.where(early), manifest, store, window_seconds)
+    changes = window_store.add_telemetry(raw.where(~early), manifest, store, window_seconds)
+    table = window_store.read_windows(spark, store).join(changes, window_store.KEY, "left")
+    return table.select(
+        "window_start", "window_end", "service", *windows.FEATURE_COLUMNS, "anomaly_label", "incident_id", "anomaly_type",
+        F.coalesce("change", F.lit("kept")).alias("change"),
+    )
+
+
+def latency_percentiles_job(spark: SparkSession, root: str, summaries_path: str | None = None) -> DataFrame:
+    """Hourly and daily latency percentiles per service, from summaries stored for each minute."""
+    path = summaries_path or new_work_dir(spark, "latency-summaries")
+    latency.minute_summaries(valid_telemetry(spark, root)).write.mode("overwrite").parquet(path)
+    return latency.latency_percentiles(spark.read.parquet(path))
+
+
 def events_as_windows_job(spark: SparkSession, root: str) -> DataFrame:
     """Labelled events presented as zero-length windows."""
     return windows.events_as_windows(labelled_events(spark, root)).select(
