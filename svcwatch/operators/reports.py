@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from svcwatch.functions.expressions import safe_ratio
@@ -146,3 +146,21 @@ def reliability_report(decided: DataFrame, services: DataFrame) -> DataFrame:
     level = F.element_at(F.create_map(*[F.lit(x) for pair in REPORT_LEVELS.items() for x in pair]), F.col("_level").cast("int"))
     measures = ["services", "events", "failed_events", "incidents", "incident_minutes", "alerts", "incidents_alerted"]
     return totals.select(level.alias("level"), *columns, *measures)
+
+
+def message_pattern(message: str = "message") -> Column:
+    """The first line of a message with every run of digits as one '#'."""
+    return F.regexp_replace(F.substring_index(message, "\n", 1), "[0-9]+", "#")
+
+
+def incident_log_patterns(labelled: DataFrame) -> DataFrame:
+    """How often each ``pattern`` of log messages occurs, and how much more often during incidents than all messages do.
+
+    ``lift`` is null when no event belongs to an incident.
+    """
+    patterns = labelled.groupBy("pattern").agg(
+        F.count("*").alias("events"), F.count_distinct("service").alias("services"), F.count_if(F.col("label") == 1).alias("incident_events")
+    )
+    share = labelled.agg((F.count_if(F.col("label") == 1) / F.count("*")).alias("_share"))
+    lift = F.try_divide(F.col("incident_events") / F.col("events"), F.col("_share"))
+    return patterns.join(F.broadcast(share)).select("pattern", "events", "services", "incident_events", lift.alias("lift"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from svcwatch.models import features as feats
 from svcwatch.models.detector import Detector, MissingDetectorError, deploy, fit_forest_detector, fit_isolation_detector
+from svcwatch.models.importance import feature_importance
 from svcwatch.models.random_forest import ForestSettings
 from svcwatch.operators import splits
 from svcwatch.operators.as_of import as_of_join
@@ -211,6 +212,24 @@ def reliability_report_job(spark: SparkSession, root: str, detector_path: str |
     return reliability_report(decided, read_table(spark, root, "services"))
 
 
+def feature_importance_job(spark: SparkSession, root: str, detectors_path: str | None = None) -> DataFrame:
+    """What the two detectors saved under ``detectors_path`` lose on the test windows without each feature's order.
+
+    Without a path, a window experiment first saves them.
+    """
+    if detectors_path is None:
+        out = new_work_dir(spark, "saved-detectors")
+        window_experiment_job(spark, root, out)
+        detectors_path = f"{out}/detectors"
+    detectors = {model: Detector.load(spark, f"{detectors_path}/{model}") for model in exp.MODEL_ORDER}
+    return feature_importance(detectors, _split_windows(spark, root).where("split = 'test'"))
+
+
+def unseen_service_evaluation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Both detectors tested on services left out of their training, one group of services after the other."""
+    return retraining.unseen_services(spark, tj.build_labelled_windows_job(spark, root, 60))
+
+
 def walk_forward_evaluation_job(spark: SparkSession, root: str) -> DataFrame:
     """Both detectors retrained on all windows so far and tested on the next period, four times."""
     return retraining.walk_forward(spark, tj.labelled_windows(spark, root, 60))

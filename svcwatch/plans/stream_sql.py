@@ -11,7 +11,7 @@ _LATENESS_US = 6 * 3600 * 1_000_000
 
 _COUNTED = """
 typed AS (
-  SELECT event_seq, "timestamp", received_at, service, event_type,
+  SELECT event_seq, "timestamp", received_at, service, instance, event_type,
          CASE WHEN isnan(response_time_ms) THEN NULL ELSE response_time_ms END AS response_time_ms,
          CASE WHEN isnan(cpu_usage) THEN NULL ELSE cpu_usage END AS cpu_usage,
          CASE WHEN isnan(memory_usage) THEN NULL ELSE memory_usage END AS memory_usage,
@@ -53,14 +53,24 @@ SELECT {_window_start(60)} AS window_start, {_window_start(60)} + INTERVAL 60 SE
        coalesce(first(anomaly_type ORDER BY "timestamp", event_seq) FILTER (WHERE anomaly_type <> 'normal'), 'normal') AS anomaly_type
 FROM labelled GROUP BY 1, 2, 3"""
 
-INGEST_TELEMETRY_FEED_SQL = """
-WITH obj AS (
-  SELECT feed_offset, payload AS raw,
+SILENCE_ALERTS_SQL = "WITH " + _COUNTED + """,
+seen AS (
+  SELECT service, instance, epoch_us("timestamp") AS t FROM counted WHERE service IN (SELECT service FROM services)
+  UNION SELECT service, NULL, epoch_us("timestamp") FROM counted WHERE service IN (SELECT service FROM services)
+),
+gaps AS (SELECT service, instance, t AS a, lead(t) OVER (PARTITION BY service, instance ORDER BY t) AS b, (SELECT max(t) FROM seen) AS latest FROM seen)
+SELECT service, instance, make_timestamp(a) AS silence_start, make_timestamp(b) AS silence_end, (coalesce(b, latest) - a) / 1e6 AS silent_seconds
+FROM gaps WHERE coalesce(b, latest) - a > 1800000000
+UNION ALL SELECT DISTINCT service, NULL, NULL::TIMESTAMP, NULL::TIMESTAMP, NULL::DOUBLE FROM services WHERE service NOT IN (SELECT service FROM seen)"""
+
+_FEED = """
+obj AS (
+  SELECT feed_offset, received_at, payload AS raw,
          CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS payload
   FROM telemetry_feed
 ),
 parsed AS (
-  SELECT feed_offset, raw,
+  SELECT feed_offset, received_at, raw,
     TRY_CAST(json_extract_string(payload, '$.event_seq') AS BIGINT) AS event_seq,
     TRY_CAST(json_extract_string(payload, '$.timestamp') AS TIMESTAMPTZ) AS "timestamp",
     json_extract_string(payload, '$.service') AS service,
@@ -72,8 +82,23 @@ parsed AS (
     json_extract_string(payload, '$.log_level') AS log_level,
     payload IS NULL AS not_object
   FROM obj
-),""" + _ERRORS.format(source="parsed") + """
+),""" + _ERRORS.format(source="parsed")
+
+INGEST_TELEMETRY_FEED_SQL = "WITH " + _FEED + """
 SELECT feed_offset, event_seq,
        len(list_sort(list_distinct(list_concat(errors, CASE WHEN not_object OR "timestamp" IS NULL THEN ['unparsable'] ELSE [] END)))) = 0 AS accepted,
        list_sort(list_distinct(list_concat(errors, CASE WHEN not_object OR "timestamp" IS NULL THEN ['unparsable'] ELSE [] END))) AS errors
 FROM errs"""
+
+OUTAGE_SESSIONS_SQL = "WITH " + _FEED + "," + _MANIFEST + f""",
+failures AS (
+  SELECT service, epoch_us("timestamp") AS t FROM errs
+  WHERE len(errors) = 0 AND NOT not_object AND abs(epoch_us("timestamp") - epoch_us(received_at)) <= {_LATENESS_US} AND status_code >= 500
+  QUALIFY row_number() OVER (PARTITION BY coalesce(event_seq, -1 - feed_offset) ORDER BY received_at) = 1
+),
+marked AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY service ORDER BY t) > 60000000, true)::INTEGER AS first FROM failures),
+numbered AS (SELECT *, sum(first) OVER (PARTITION BY service ORDER BY t) AS outage FROM marked),
+outages AS (SELECT service, min(t) AS a, max(t) AS b, count(*)::BIGINT AS failures FROM numbered GROUP BY service, outage)
+SELECT service, make_timestamp(a) AS outage_start, make_timestamp(b) AS outage_end, failures,
+       (SELECT count(DISTINCT incident_id) FROM manifest m WHERE m.service = o.service AND epoch_us(start_time) <= b AND epoch_us(end_time) > a)::BIGINT AS incidents
+FROM outages o"""

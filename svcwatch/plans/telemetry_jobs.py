@@ -238,6 +238,13 @@ def incident_impact_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.incident_impact(valid_telemetry(spark, root), incidents(spark, root))
 
 
+def incident_log_patterns_job(spark: SparkSession, root: str) -> DataFrame:
+    """Patterns of log messages and how much they turn up during incidents."""
+    raw = telemetry(spark, root).withColumn("pattern", reports.message_pattern())  # short, unlike the messages, before anything is shuffled
+    events = quality.valid_events(load_telemetry(raw, keep=("pattern",)))
+    return reports.incident_log_patterns(materialize(inc.label_events(events, incidents(spark, root)).select("pattern", "service", "label"), "patterns"))
+
+
 def feature_drift_job(spark: SparkSession, root: str, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """Each service's latest windows against those that detectors learn as normal."""
     return reports.feature_drift(split_windows(spark, root, window_seconds))

@@ -249,3 +249,13 @@ recent AS (
 SELECT service, measure, coalesce(r.n, 0) AS reference_windows, coalesce(t.n, 0) AS recent_windows, r.low AS reference_low,
        r.median AS reference_median, r.high AS reference_high, t.median AS recent_median, t.outside_share
 FROM normal r FULL JOIN recent t USING (service, measure)"""
+
+INCIDENT_LOG_PATTERNS_SQL = "WITH " + _LABELLED + """,
+messages AS (
+  SELECT event_seq, regexp_replace(split_part(message, chr(10), 1), '[0-9]+', '#', 'g') AS pattern FROM telemetry
+  WHERE "timestamp" IS NOT NULL AND service IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY event_seq ORDER BY received_at) = 1
+)
+SELECT pattern, count(*)::BIGINT AS events, count(DISTINCT service)::BIGINT AS services, count_if(label = 1)::BIGINT AS incident_events,
+       (count_if(label = 1) / count(*)) / nullif((SELECT count_if(label = 1) / count(*) FROM labelled), 0) AS lift
+FROM labelled JOIN messages USING (event_seq) GROUP BY pattern"""

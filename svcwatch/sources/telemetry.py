@@ -60,18 +60,18 @@ def first_arrivals(df: DataFrame) -> DataFrame:
     return df.withColumn("_arrival", F.row_number().over(order)).filter(F.col("_arrival") == 1).drop("_arrival")
 
 
-def load_telemetry(raw: DataFrame, keep_received_at: bool = False) -> DataFrame:
+def load_telemetry(raw: DataFrame, keep_received_at: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed telemetry with one row per event.
 
     Requires the columns of ``REQUIRED_TELEMETRY_COLUMNS`` and raises
     ``MissingColumnsError`` naming the absent ones in sorted order. Among rows
     sharing an ``event_seq`` the first received is kept. Rows with a null time
     or service are dropped, NaN measurements become null and text is kept as
-    written.
+    written. Columns named in ``keep`` come along as they are.
     """
     df = typed_telemetry(raw)
-    cols = list(EVENT_COLUMNS) + (["received_at"] if keep_received_at else [])
-    df = df.select(*EVENT_COLUMNS, "received_at")
+    cols = list(EVENT_COLUMNS) + (["received_at"] if keep_received_at else []) + list(keep)
+    df = df.select(*EVENT_COLUMNS, "received_at", *keep)
     df = first_arrivals(df.filter(F.col("timestamp").isNotNull() & F.col("service").isNotNull()))
     df = df.withColumns({c: nan_to_null(c) for c in MEASUREMENT_COLUMNS})
     return df.select(*cols)

@@ -94,6 +94,19 @@ def ingest_feed(spark: SparkSession, source_dir: str, out_dir: str, files_per_tr
     return run_available(q)
 
 
+def end_of_feed(feed: DataFrame, seconds_after: int) -> DataFrame:
+    """One more feed row, received ``seconds_after`` the last, by which a stream learns that nothing else comes.
+
+    It is a failed request of a service named 'end of input', which no report should hold.
+    """
+    latest = F.coalesce(F.max("received_at"), F.timestamp_seconds(F.lit(0)))
+    end = feed.agg((latest + F.expr(f"INTERVAL {int(seconds_after)} SECONDS")).alias("received_at"))
+    fields = {"service": "end of input", "event_type": "request", "log_level": "ERROR", "response_time_ms": 0.0, "cpu_usage": 0.0, "memory_usage": 0.0, "status_code": 599}
+    moment = F.date_format("received_at", "yyyy-MM-dd'T'HH:mm:ssXXX")
+    payload = F.to_json(F.struct(moment.alias("timestamp"), F.lit(-1).alias("event_seq"), *[F.lit(v).alias(k) for k, v in fields.items()]))
+    return end.select(F.lit(None).cast("long").alias("feed_offset"), "received_at", F.lit(0).alias("source_partition"), payload.alias("payload"))
+
+
 def feed_events(feed: DataFrame) -> DataFrame:
     """Typed events of a feed (batch or stream) with their arrival time, ready for windowing.
 

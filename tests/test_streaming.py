@@ -21,6 +21,8 @@ from tests.frames import assert_same_rows, spark_rows
         ("stream_windows_job", "STREAM_WINDOWS_SQL"),
         ("stream_flush_job", "STREAM_FLUSH_SQL"),
         ("ingest_telemetry_feed_job", "INGEST_TELEMETRY_FEED_SQL"),
+        ("silence_alerts_job", "SILENCE_ALERTS_SQL"),
+        ("outage_sessions_job", "OUTAGE_SESSIONS_SQL"),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf001", "odd"])

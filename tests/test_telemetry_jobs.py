@@ -30,6 +30,7 @@ CASES = [
     ("incident_coverage_job", "INCIDENT_COVERAGE_SQL", 0),
     ("incident_impact_job", "INCIDENT_IMPACT_SQL", 1e-9),
     ("feature_drift_job", "FEATURE_DRIFT_SQL", 1e-9),
+    ("incident_log_patterns_job", "INCIDENT_LOG_PATTERNS_SQL", 1e-9),
 ]
 
 
