@@ -5,11 +5,13 @@ Three machines are compiled from a model file: the normaliser (a space becomes
 byte arcs for characters that no piece has. Composed with an input they give a
 lattice of all segmentations, and the ids are those of its shortest path.
 
-These models are byte-pair models: the right segmentation is the one that
-merging leaves, not the one with the best sum of scores. So weights are on
-pairs of neighbouring pieces: nothing where merging their joined text gives the
-same two pieces, infinity otherwise. Merges within a finished piece never look
-past its ends, so exactly one path has a finite weight, and it is the model's.
+In a unigram model each piece has a weight, its negative score, and the path
+with the smallest sum is found place by place: the least over the arcs that end
+there. In a byte-pair model the right segmentation is the one that merging
+leaves, not the one with the best sum. So weights are on pairs of neighbouring
+pieces: nothing where merging their joined text gives the same two pieces,
+infinity otherwise. Merges within a finished piece never look past its ends, so
+exactly one path has a finite weight, and it is the model's.
 """
 
 from __future__ import annotations
@@ -31,28 +33,57 @@ from svcwatch.sources.tables import read_table
 
 SPACE = "▁"
 START = 3  # first characters by which the lengths of arcs are known
+RARE = 10.0  # what a character without a piece weighs in a unigram model beyond its heaviest piece
 _PAIRS = 200_000  # pairs of pieces that a worker keeps before it starts anew, about 20 MB
 
 
+class UnsupportedModelError(ValueError):
+    """The model file asks for something that these machines don't do."""
+
+
+def check_model(spec) -> None:
+    """Refuse a model whose results would differ, and say why. ``spec`` is its protocol buffer."""
+    normal, trainer = spec.normalizer_spec, spec.trainer_spec
+    reasons = {
+        "is neither a unigram nor a byte-pair model": trainer.model_type not in (trainer.UNIGRAM, trainer.BPE),
+        "replaces characters before it looks for pieces": bool(normal.precompiled_charsmap),
+        "drops repeated spaces": normal.remove_extra_whitespaces,
+        "doesn't start texts with a space": not normal.add_dummy_prefix,
+        "doesn't write spaces as ▁": not normal.escape_whitespaces,
+        "puts spaces at the end of words": trainer.treat_whitespace_as_suffix,
+        "has no bytes for characters without a piece": not trainer.byte_fallback,
+        "is a unigram model with pieces defined by its user": trainer.model_type == trainer.UNIGRAM and any(p.type == p.USER_DEFINED for p in spec.pieces),
+        "has pieces with a space after other characters": any(SPACE in p.piece[1:] and p.piece.strip(SPACE) for p in spec.pieces if p.type in (p.NORMAL, p.USER_DEFINED)),
+    }
+    found = [reason for reason, holds in reasons.items() if holds]
+    if found:
+        raise UnsupportedModelError("the model " + " and ".join(found))
+
+
 class PieceTransducer:
     """The machines of one model file; see ``transducer``."""
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
         model = SentencePieceProcessor(model_file=path)
-        if model.encode("ﬁ ①  x", out_type=str)[:2] != [SPACE, "ﬁ"] or model.decode(model.encode(" a  b ")) != " a  b ":
-            raise ValueError("only models that keep characters and spaces as they are can be compiled")
+        spec = ModelProto.FromString(model.serialized_model_proto())
+        check_model(spec)
+        self.path = self.lightest_path if spec.trainer_spec.model_type == spec.trainer_spec.UNIGRAM else self.merged_path
         n = model.get_piece_size()
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in range(n) if model.is_byte(i)}
         self.arcs = {model.id_to_piece(i): i for i in range(n) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
-        if any(SPACE in p[1:] and p.strip(SPACE) for p in self.arcs):
-            raise ValueError("pieces that hold a space after other characters can't be compiled")
         self.scores = {p: model.get_score(i) for p, i in self.arcs.items()}
+        self.rare = min(self.scores.values(), default=0.0) - RARE
         lengths: dict[str, set[int]] = {}
         for piece in self.arcs:
             lengths.setdefault(piece[:START], set()).add(len(piece))
         self.lengths = {start: sorted({1, *found, *(n for n in range(2, START) if start[:n] in self.arcs)}, reverse=True) for start, found in lengths.items()}
+        begun: dict[str, set[int]] = {}
+        for piece in self.arcs:
+            begun.setdefault(piece[0], set()).add(len(piece))
+        self.begun = {start: sorted(found) for start, found in begun.items()}
         self.n_ids = n
         self.pairs: dict[int, bool] = {}
         self.words = KnownWords()
@@ -79,7 +110,30 @@ class PieceTransducer:
             edge -= i < edge
         return len(parts) == 2
 
-    def shortest_path(self, word: str) -> list[int]:
+    def lightest_path(self, word: str) -> list[int]:
+        """Ids on the path with the best sum of scores, for unigram models; of equal paths the one whose last piece is longest."""
+        size = len(word)
+        best, arcs = [0.0] + [-np.inf] * size, [(0, 0)] * (size + 1)
+        for at in range(size):
+            for length in self.begun.get(word[at], (1,)):
+                arc = self.arcs.get(word[at : at + length]) if at + length <= size else None
+                if arc is not None and best[at] + self.scores[word[at : at + length]] > best[at + length]:
+                    best[at + length], arcs[at + length] = best[at] + self.scores[word[at : at + length]], (at, arc)
+            if word[at] not in self.arcs and best[at] + self.rare > best[at + 1]:
+                best[at + 1], arcs[at + 1] = best[at] + self.rare, (at, self.n_ids + ord(word[at]))
+        path: list[int] = []
+        while size:
+            size, arc = arcs[size]
+            path.append(arc)
+        return self._with_bytes(path[::-1])
+
+    def _with_bytes(self, path: list[int]) -> list[int]:
+        """The path with byte pieces in place of characters without a piece."""
+        if max(path, default=0) < self.n_ids:
+            return path
+        return [i for arc in path for i in ([arc] if arc < self.n_ids else [self.bytes[b] for b in chr(arc - self.n_ids).encode()])]
+
+    def merged_path(self, word: str) -> list[int]:
         """Ids on the one path of finite weight through the lattice of a normalised word.
 
         The lattice is composed as the search goes: the longest arc first, back
@@ -118,9 +172,7 @@ class PieceTransducer:
                 closed.add(at)
                 path.pop()
                 at = starts.pop()
-        if max(path, default=0) < n_ids:
-            return path
-        return [i for arc in path for i in ([arc] if arc < n_ids else [self.bytes[b] for b in chr(arc - n_ids).encode()])]
+        return self._with_bytes(path)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows end to end, and the offsets of the rows.
@@ -142,7 +194,7 @@ class PieceTransducer:
         for word in coded.dictionary.to_pylist():
             found = self.words.ids.get(word)
             if found is None:
-                found = self.words.keep(word, array("i", self.shortest_path(word.decode().replace(" ", SPACE))).tobytes())
+                found = self.words.keep(word, array("i", self.path(word.decode().replace(" ", SPACE))).tobytes())
             ids.append(found)
         lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         values = np.frombuffer(b"".join(ids), np.int32)

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from svcwatch.llm.arrays import lower_ascii, offsets_of, slices, span_keys, text_bytes, word_spans
 from svcwatch.sources.tables import read_table
 
-PREFIXES = (4, 5, 6)  # bytes
+PREFIXES = (4, 5, 6, 7, 8)  # bytes
 SAMPLE = 3000  # labelled documents that a fit reads at most, a third of them toxic if there are so many
-SLICE = 1_000_000  # bytes of text scored at once; evidence takes about forty times as much memory
+SLICE = 1_000_000  # bytes of text scored at once; evidence takes about fifty times as much memory
 _PLAIN = np.full(256, 32, np.uint8)
 _PLAIN[[c for c in range(256) if c >= 128 or chr(c).isalnum()]] = [c for c in range(256) if c >= 128 or chr(c).isalnum()]
 
