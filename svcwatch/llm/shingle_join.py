@@ -16,10 +16,12 @@ are compared exactly.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from svcwatch.llm.arrays import chain_keys, lower_ascii, offsets_of, slices, span_keys, text_bytes, word_spans
@@ -140,6 +142,43 @@ def connect_sets(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     return group
 
 
+def sharing(shared: DataFrame) -> DataFrame:
+    """``digest`` and ``cluster`` of the sets that any chain of shared keys ``k`` connects."""
+    hubs = shared.groupBy("k").agg(F.min("digest").alias("hub"), F.max("digest").alias("other")).where("hub != other")
+    near = components(shared.join(hubs, "k").where("digest != hub").select("digest", "hub"))
+    cluster = near.select(F.col("node").alias("digest"), F.col("root").alias("cluster"))
+    return cluster.union(cluster.select("cluster", "cluster").distinct())
+
+
+def in_parts(cluster: DataFrame, cluster_size: int) -> DataFrame:
+    """Deal the sets of each cluster to as many ``parts`` as its size asks for."""
+    parts = F.ceil(F.col("count") / cluster_size).cast("int")
+    sizes = cluster.groupBy("cluster").count().select("cluster", parts.alias("parts"))
+    return materialize(cluster.join(sizes, "cluster").withColumn("part", F.pmod(F.xxhash64("digest"), "parts").cast("int")), "clusters")
+
+
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``digest`` and ``k``: of each set's shingles the rarest, so many that a match must share one of them.
+
+    Pages of one template share most shingles without matching. What tells them
+    apart is rare, so they have none of these in common, and a cluster of such
+    pages falls apart before any two are compared.
+    """
+
+    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a in range(0, batch.num_rows, 500):
+                part = batch.slice(a, 500)
+                n = pc.binary_length(part["shingles"]).to_numpy().astype(np.int64) // 8
+                k = np.frombuffer(b"".join(part["shingles"].to_pylist()), np.int64)
+                yield pa.record_batch({"digest": np.repeat(part["digest"].to_numpy(), n), "n": np.repeat(n, n), "k": k})
+
+    rows = materialize(sets.select("digest", "shingles").mapInArrow(each, "digest long, n long, k long"), "cluster-shingles")
+    order = Window.partitionBy("digest").orderBy("count", "k")
+    placed = rows.join(rows.groupBy("k").count(), "k").withColumn("place", F.row_number().over(order))
+    return placed.where((F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & (F.col("count") > 1)).select("digest", "k")
+
+
 def link_clusters(rows: DataFrame, percent: int) -> DataFrame:
     """``digest`` and the smallest one that matches connect it with, as ``root``, within each ``cluster`` and ``part`` of ``rows``."""
     shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 2
@@ -209,15 +248,12 @@ def shingle_components(docs: DataFrame, percent: int = PERCENT, length: int = SH
     answers = grouped.applyInArrow(ask, ASKED).groupBy("shard").applyInArrow(answer_counts, ANSWERED)
     found = materialize(grouped.cogroup(answers.groupBy("block")).applyInArrow(choose, SETS), "shingle-sets")
 
-    shared = found.select("digest", F.explode("keys").alias("k"))
-    hubs = shared.groupBy("k").agg(F.min("digest").alias("hub"), F.max("digest").alias("other")).where("hub != other")
-    near = components(shared.join(hubs, "k").where("digest != hub").select("digest", "hub"))
-    cluster = near.select(F.col("node").alias("digest"), F.col("root").alias("cluster"))
-    cluster = cluster.union(cluster.select("cluster", "cluster").distinct())
-    sizes = cluster.groupBy("cluster").count()
-    parts = F.ceil(F.col("count") / cluster_size).cast("int")
-    cluster = materialize(cluster.join(sizes.select("cluster", parts.alias("parts")), "cluster").withColumn("part", F.pmod(F.xxhash64("digest"), "parts").cast("int")), "clusters")
     sets = found.where(F.col("shingles").isNotNull()).select("digest", "shingles")
+    cluster = in_parts(sharing(found.select("digest", F.explode("keys").alias("k"))), cluster_size)
+    large = cluster.where("parts > 1").select("digest")
+    if large.limit(1).count():
+        smaller = sharing(rarest_shingles(large.join(sets.dropDuplicates(["digest"]), "digest"), percent))
+        cluster = in_parts(cluster.where("parts = 1").select("digest", "cluster").union(smaller), cluster_size)
     rows = cluster.join(sets, "digest")
     groups = materialize(link_clusters(rows, percent), "shingle-groups")
     split = cluster.where("parts > 1")

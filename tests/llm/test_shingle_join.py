@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from svcwatch.llm import blocks
+from svcwatch.llm import blocks, shingle_join
 from svcwatch.llm.components import components
 from svcwatch.llm.shingle_join import connect_sets, link_documents_job, shingle_components
 from tests.llm.texts import prose, rows
@@ -99,3 +99,14 @@ def test_odd_rows(spark):
 def test_all_documents(spark, sf0001):
     docs = [tuple(r) for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect()]
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in link_documents_job(spark, sf0001).collect()} == brute(docs)
+
+
+def test_pages_of_one_template_are_never_compared(spark, monkeypatch):
+    """Most words in common, but no match: the cluster falls apart, but for two true copies."""
+    pages = [(i, " ".join([f"t{k}" for k in range(70)] + [f"own{i}x{k}" for k in range(30)])) for i in range(300)]
+    pages += [(1000, pages[7][1] + " more")]
+    compared = []
+    link = shingle_join.link_clusters
+    monkeypatch.setattr(shingle_join, "link_clusters", lambda rows, percent: compared.append(rows.count()) or link(rows, percent))
+    found = shingle_components(spark.createDataFrame(pages, "doc_id long, text string"), cluster_size=50).where("doc_id != component_id").collect()
+    assert [(r.doc_id, r.component_id) for r in found] == [(1000, 7)] and compared == [2]
