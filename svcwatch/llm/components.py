@@ -35,3 +35,21 @@ def _only_stars(pairs: DataFrame) -> bool:
     ends = pairs.select("node", F.lit(1).alias("below"), F.lit(0).alias("above")).union(pairs.select("root", F.lit(0), F.lit(1)))
     counts = ends.groupBy("node").agg(F.sum("below").alias("below"), F.sum("above").alias("above"))
     return not counts.where("below > 1 or (below = 1 and above > 0)").limit(1).count()
+
+
+def first_documents(documents: DataFrame, groups: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of a document's group.
+
+    ``documents`` have the ``digest`` of their set, ``groups`` the ``root`` of
+    each digest that others match. Documents of one set, then sets of one
+    group, are reduced to their first id before anything is joined, and only
+    those that share a set or group take part. All others keep their own id.
+    """
+    first = documents.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    first = first.join(groups, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
+    least = first.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("sets"))
+    names = first.join(least, "root").where("copies > 1 or sets > 1").select("digest", "component_id")
+    # Sets without words have a key of their own each, so that they don't all meet in one task.
+    digest = F.when(F.col("n_shingles") > 0, F.col("digest")).otherwise(F.xxhash64("doc_id"))
+    named = documents.select("doc_id", "n_shingles", digest.alias("digest")).join(names, "digest", "left")
+    return named.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from svcwatch.llm.arrays import mix, offsets_of, slices
-from svcwatch.llm.components import components
+from svcwatch.llm.components import components, first_documents
 from svcwatch.llm.shingle_join import link_clusters, shingle_sets
 from svcwatch.session import materialize
 from svcwatch.sources.tables import read_table
@@ -209,14 +209,7 @@ def near_duplicates(
     crowd = near.where("large").select("digest")
     if crowd.limit(1).count():
         groups = groups.union(_roots(compare_regions(placed.join(crowd, "digest", "left_semi"), sets, percent)))
-    # Documents of one set, then sets of one group, are reduced to their first id before anything is joined.
-    first = full.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    first = first.join(groups, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
-    least = first.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("sets"))
-    names = first.join(least, "root").where("copies > 1 or sets > 1").select("digest", "component_id")
-    named = found.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest")).join(names, "digest", "left")
-    component = F.coalesce("component_id", "doc_id")
-    return named.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return first_documents(found, groups).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from svcwatch.sources.tables import read_table
 
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
+LATIN = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZàáâãäåæçèéêëìíîïñòóôõöøùúûüýß"
 WINDOW = 5
 
 #: Frequent function words of English, German, French, Spanish, Italian, Portuguese and Dutch.
@@ -101,13 +102,14 @@ def judge_quality(docs: DataFrame, text: str = "text", rules: Sequence[tuple[str
 
     The base rule fails texts under 10 words, and those with over a fifth of
     their words in five-word runs found twice or more. ``kept`` also needs
-    every rule of the table. A null text counts as empty and fails. The text
+    every rule of the table; stop words are asked for only where most word
+    characters are Latin letters, as those known are of such languages. A null text counts as empty and fails. The text
     itself isn't returned; input columns named like a result are replaced.
     Repeated rows are judged alike, and an empty table gives an empty one.
     """
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda x: F.length(F.translate(x, SPACE, "")) > 0)
-    made = ["words", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words", "n_exclamations", *(r[0] for r in RULES), "base_failed", "kept"]
+    made = ["words", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words", "n_exclamations", "n_latin", *(r[0] for r in RULES), "base_failed", "kept"]
     rest = [F.col(f"`{c}`") for c in docs.columns if c != text and c.lower() not in made]
     counted = docs.select(
         *rest,
@@ -122,15 +124,16 @@ def judge_quality(docs: DataFrame, text: str = "text", rules: Sequence[tuple[str
         F.length(F.translate(body, SPACE, "")).cast("long").alias("word_chars"),
         count_of(body, SYMBOLS).alias("n_symbols"),
         count_of(body, "!").alias("n_exclamations"),
+        count_of(body, LATIN).alias("n_latin"),
         bind(lines, lambda x: F.struct(F.size(x).cast("long").alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("again"))).alias("n_lines"),
-    ).select(*rest, "words.*", "word_chars", "n_symbols", "n_exclamations", F.col("n_lines.n").alias("n_lines"), F.col("n_lines.again").alias("n_dup_lines"))
+    ).select(*rest, "words.*", "word_chars", "n_symbols", "n_exclamations", "n_latin", F.col("n_lines.n").alias("n_lines"), F.col("n_lines.again").alias("n_dup_lines"))
     n = F.greatest(F.col("n_words"), F.lit(1))
     measured = counted.withColumns(
         {
             "mean_word_chars": F.col("word_chars") / n,
             "symbols_per_word": F.col("n_symbols") / n,
             "exclamations_per_word": F.col("n_exclamations") / n,
-            "stop_word_share": F.col("n_stop_words") / n,
+            "stop_word_share": F.when(2 * F.col("n_latin") >= F.col("word_chars"), F.col("n_stop_words") / n).otherwise(1.0),
             "repeated_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
             "base_failed": (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
         }

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from svcwatch.llm.arrays import chain_keys, lower_ascii, offsets_of, slices, span_keys, text_bytes, word_spans
 from svcwatch.llm.blocks import ANSWERED, ASKED, answer_counts, ask_counts, in_blocks, in_order, read_levels
-from svcwatch.llm.components import components
+from svcwatch.llm.components import components, first_documents
 from svcwatch.session import materialize
 from svcwatch.sources.tables import read_table
 
@@ -261,10 +261,7 @@ def shingle_components(docs: DataFrame, percent: int = PERCENT, length: int = SH
         links = groups.join(split.select("digest"), "digest")
         joined = components(links.union(link_parts(split, sets, links, percent))).select(F.col("node").alias("digest"), "root")
         groups = groups.join(split.select("digest"), "digest", "left_anti").union(joined)
-    named = found.select("doc_id", "key", "n_shingles", "digest").join(groups, "digest", "left")
-    named = named.withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "digest")))
-    least = named.where("root is not null").groupBy("root").agg(F.min("key").alias("least"), F.min("doc_id").alias("component_id"))
-    return named.join(least, "root", "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    return first_documents(found, groups)
 
 
 def link_parts(cluster: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Quality measures against plain Python over whole texts."""
 
+import random
 import re
 
 from svcwatch.llm.quality_rules import judge_documents_job, judge_quality
@@ -37,6 +38,13 @@ def test_junk_goes_and_prose_stays(spark):
     assert [r.kept for r in judge_quality(docs).orderBy("doc_id").collect()] == [True, False, False, True]
 
 
+def test_stop_words_are_asked_for_in_latin_texts_only(spark):
+    rng = random.Random(1)
+    word = lambda letters: "".join(rng.choice(letters) for _ in range(5))
+    docs = [(i, " ".join(word(letters) for _ in range(250))) for i, letters in enumerate(("абвгдежз", "αβγδεζη", "bcfghjkq"))]
+    assert [r.kept for r in judge_quality(spark.createDataFrame(docs, "doc_id long, text string")).orderBy("doc_id").collect()] == [True, True, False]
+
+
 def test_runs_no_python_and_keeps_other_columns(spark, sf0001):
     docs = spark.createDataFrame([(1, "a b", 7, "z")], "doc_id long, text string, kept int, note string")
     assert judge_quality(docs).select("note", "kept").collect() == [("z", False)]
