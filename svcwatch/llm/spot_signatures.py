@@ -4,6 +4,11 @@ Common words occur all over running text but hardly in boilerplate. Each one
 anchors a spot signature, made of itself and the content words after it. The
 set of a text's signatures is its fingerprint, and two texts are as alike as
 the Jaccard similarity of their sets.
+
+In Latin script, common words are those of a list. In others that set spaces,
+they are the words of up to three letters, as the words used most are short.
+Where a script sets none, each stretch between spaces or punctuation is an
+anchor and content too.
 """
 
 from __future__ import annotations
@@ -32,6 +37,20 @@ def _anchors() -> np.ndarray:
 
 
 ANCHORS = _anchors()
+SHORT = 3
+# First bytes, in UTF-8, of letters of scripts after Latin and of those that set no spaces (kana and Chinese characters).
+_OTHER_SCRIPT = 0xCD
+_NO_SPACES = (0xE3, 0xE9)
+
+
+def _common_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which words are common ones, and which are stretches of a script without spaces."""
+    listed = ANCHORS[np.minimum(np.searchsorted(ANCHORS, keys), len(ANCHORS) - 1)] == keys
+    first = data[starts]
+    unspaced = (first >= _NO_SPACES[0]) & (first <= _NO_SPACES[1])
+    letters_before = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+    short = letters_before[ends] - letters_before[starts] <= SHORT
+    return listed | ((first >= _OTHER_SCRIPT) & (first < 0xF0) & short & ~unspaced), unspaced
 
 
 def signature_sets(data: np.ndarray, offsets: np.ndarray, chain: int = CHAIN) -> tuple[np.ndarray, np.ndarray]:
@@ -47,11 +66,11 @@ def signature_sets(data: np.ndarray, offsets: np.ndarray, chain: int = CHAIN) ->
     starts, ends, counts = word_spans(letters, offsets)
     keys = span_keys(letters, starts, ends)
     rows = np.repeat(np.arange(n_rows), counts)
-    anchor = ANCHORS[np.minimum(np.searchsorted(ANCHORS, keys), len(ANCHORS) - 1)] == keys
-    anchor &= (np.bincount(rows[~anchor], minlength=n_rows) > 0)[rows]
-    content = np.flatnonzero(~anchor)
-    content_before = np.concatenate(([0], np.cumsum(~anchor)))
-    at = np.flatnonzero(anchor)
+    common, unspaced = _common_words(letters, starts, ends, keys)
+    common &= (np.bincount(rows[~common], minlength=n_rows) > 0)[rows]
+    content = np.flatnonzero(~common)
+    content_before = np.concatenate(([0], np.cumsum(~common)))
+    at = np.flatnonzero(common | unspaced)
     begun = np.flatnonzero(counts)
     spot_rows = np.concatenate((rows[at], begun))
     following = np.concatenate((content_before[at + 1], content_before[offsets_of(counts)[begun]]))

@@ -26,3 +26,13 @@ def test_pairs_match_all_with_all(spark):
     sets = {i: {f[j : j + 8] for j in range(0, len(f), 8)} for f, i in ids.items()}
     want = {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
     assert want and {(r.first_id, r.second_id) for r in similar_documents(prints).collect()} == want
+
+
+def test_texts_of_other_scripts_are_told_apart(spark):
+    # Made-up sentences: the second text only starts like the first, the third is the first with another last word.
+    russian = "Старый мост стоит на реке и ведёт в город, где по утрам шумит рынок, а за ним не видно ни домов, ни садов"
+    other = "Старый мост давно закрыт, и мы идём по берегу к станции, но поезд до моря уже не ходит из-за дождей"
+    chinese = "河上有一座桥 桥很旧 人们每天走过 市场在对岸 早上很热闹 晚上很安静"
+    texts = [(1, russian, other, russian[:-5] + "полей"), (2, chinese, "河上有一座桥 桥很旧 没有人走 车站已经关闭 火车不来", chinese[:-5] + "很冷")]
+    for r in compare_texts(spark.createDataFrame(texts, "doc_id long, text string, other string, edited string"), ["other", "edited"]).collect():
+        assert r.likeness_other < 0.3 and r.likeness_edited > 0.5
