@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from svcwatch.models import features as feats
 from svcwatch.models.detector import Detector, MissingDetectorError, fit_forest_detector, fit_isolation_detector
-from svcwatch.models.isolation_forest import IsolationSettings
+from svcwatch.models.isolation_forest import IsolationSettings, fit_isolation_forest
 from svcwatch.models.random_forest import ForestSettings
 from svcwatch.operators.configs import validate_run_configs
 from svcwatch.schemas import STACKED_SCORES_SCHEMA, WINDOW_MEASURES
@@ -160,3 +161,25 @@ def test_run_config_rules(spark):
     assert out[6] == ["test_partition", "train_fraction", "validation_fraction"]
     assert out[7] == ["unparsable"]
     assert out[8] == ["unparsable"]
+
+
+def test_isolation_forest_of_category_numbers_equals_one_hot_rows(spark):
+    rng = random.Random(5)
+    # Made-up rows: two categories of 40 and 3 values, numbered end to end, and two measures.
+    rows = [(i, float(rng.randrange(40)), float(40 + rng.randrange(-1, 3)), rng.gauss(0, 1), rng.gauss(0, 2)) for i in range(800)]
+    rows = [(i, a, -1.0 if b < 40 else b, x, y) for i, a, b, x, y in rows]
+    hot = [(i, [float(f in (a, b)) for f in range(43)] + [x, y]) for i, a, b, x, y in rows]
+    settings = IsolationSettings(num_trees=20)
+    short = spark.createDataFrame([(i, list(values)) for i, *values in rows], "k long, x array<double>")
+    model = fit_isolation_forest(short, "x", ["k"], settings, (40, 3))
+    other = fit_isolation_forest(spark.createDataFrame(hot, "k long, x array<double>"), "x", ["k"], settings)
+    assert model.nodes.equals(other.nodes) and set(model.nodes["feature"]) & set(range(43)) and model.offset == other.offset
+    assert (model.raw_scores(np.array([r[1:] for r in rows])) == other.raw_scores(np.array([r[1] for r in hot]))).all()
+
+
+def test_rows_to_score_do_not_grow_with_the_number_of_categories(spark):
+    rows = spark.createDataFrame([(f"s{i:03}", float(i)) for i in range(500)], "service string, m double")
+    encoders = feats.fit_categories(rows.where("m < 499"), ["service"])
+    found, numbers, sizes = feats.category_numbers(encoders, rows, ["service"])
+    assert sizes == (499,) and len(numbers) == 1
+    assert [r[0] for r in found.select(numbers[0]).collect()] == [*map(float, range(499)), -1.0]
