@@ -143,3 +143,15 @@ def test_feed_events_without_sequence_number_all_count_in_windows(spark):
     feed = spark.createDataFrame([(i, 0, payload % i) for i in range(3)], "feed_offset long, source_partition int, payload string")
     events = ingest.feed_events(feed.withColumn("received_at", F.timestamp_seconds(F.lit(1767258060))))
     assert [r.log_count for r in sw.batch_windows(events, 60, 3600).collect()] == [3]
+
+
+def test_a_small_stream_has_few_state_partitions(spark, tmp_path):
+    rows = spark.range(300).select("id", F.timestamp_seconds(F.col("id")).alias("received_at"))
+    staged = replay.stage_in_arrival_order(rows, f"{tmp_path}/input", 2)
+    assert staged.rows == 300
+    with replay.sized_state(spark, staged):
+        stream = replay.file_stream(spark, f"{tmp_path}/input", rows.schema).groupBy("id").count()
+        query = stream.writeStream.format("noop").option("checkpointLocation", f"{tmp_path}/checkpoint").outputMode("update").trigger(availableNow=True).start()
+    assert [p["stateOperators"][0]["numShufflePartitions"] for p in replay.run_available(query)] == [1, 1]
+    with replay.sized_state(spark, staged._replace(rows=10**9)):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
