@@ -7,12 +7,15 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from svcwatch.models import features as feats
 from svcwatch.models.detector import Detector, MissingDetectorError, fit_forest_detector, fit_isolation_detector
 from svcwatch.models.isolation_forest import IsolationSettings, fit_isolation_forest
-from svcwatch.models.random_forest import ForestSettings
+from svcwatch.models.random_forest import ForestSettings, fit_random_forest
 from svcwatch.operators.configs import validate_run_configs
 from svcwatch.schemas import STACKED_SCORES_SCHEMA, WINDOW_MEASURES
 from svcwatch.session import new_work_dir
@@ -177,6 +180,39 @@ def test_isolation_forest_of_category_numbers_equals_one_hot_rows(spark):
     assert (model.raw_scores(np.array([r[1:] for r in rows])) == other.raw_scores(np.array([r[1] for r in hot]))).all()
 
 
+def test_random_forest_of_category_numbers_equals_one_hot_rows(spark):
+    rng = random.Random(6)
+    # Made-up rows: two categories of 40 and 3 values, numbered end to end, a measure and labels that follow from them.
+    rows = [(i, float(rng.randrange(40)), float(rng.choice([-1, 40, 41, 42])), rng.gauss(0, 1)) for i in range(3000)]
+    rows = [(i, int((a < 4) != (x > 1) or b == 41 and x < -1), a, b, x) for i, a, b, x in rows]
+    hot = [(i, y, [float(f in (a, b)) for f in range(43)] + [x]) for i, y, a, b, x in rows]
+    settings, schema = ForestSettings(num_trees=30, max_depth=6), "k long, y int, x array<double>"
+    short = spark.createDataFrame([(i, y, list(values)) for i, y, *values in rows], schema)
+    model = fit_random_forest(short, "x", 1, "y", ["k"], settings, (40, 3))
+    other = fit_random_forest(spark.createDataFrame(hot, schema), "x", 44, "y", ["k"], settings)
+    again = fit_random_forest(short.repartition(5), "x", 1, "y", ["k"], settings, (40, 3))
+    scores = model.scores(np.array([r[2:] for r in rows]))
+    assert model.nodes.equals(again.nodes) and set(model.nodes["feature"]) & set(range(43))
+    assert (scores == other.scores(np.array([r[2] for r in hot]))).all()
+    label = np.array([r[1] for r in rows])
+    assert ((scores >= 0.5) == label).mean() > 0.9
+
+
+def test_random_forest_of_one_class_scores_nothing(spark):
+    rows = spark.createDataFrame([(i, 1, [float(i)]) for i in range(5)], "k long, y int, x array<double>")
+    assert fit_random_forest(rows, "x", 1, "y", ["k"]).scores(np.ones((2, 1))).tolist() == [0.0, 0.0]
+
+
+def test_forest_saved_as_a_pipeline_still_scores(spark, windows):
+    train = feats.with_category_text(windows.filter("split = 'train'"), ["service"]).withColumn("label", F.col("anomaly_label").cast("double"))
+    forest = [VectorAssembler(inputCols=["service_vec", *WINDOW_MEASURES], outputCol="features"), RandomForestClassifier(numTrees=5)]
+    pipeline = Pipeline(stages=feats.category_stages(["service"]) + forest).fit(train)
+    path = new_work_dir(spark, "test-pipeline")
+    Detector("random_forest", ("service",), tuple(WINDOW_MEASURES), 30, pipeline, 0.5).save(spark, path)
+    means = {r.y: r.m for r in Detector.load(spark, path).score(windows).groupBy(F.col("anomaly_label").alias("y")).agg(F.avg("anomaly_score").alias("m")).collect()}
+    assert means[1] > means[0] + 0.3
+
+
 def test_rows_to_score_do_not_grow_with_the_number_of_categories(spark):
     rows = spark.createDataFrame([(f"s{i:03}", float(i)) for i in range(500)], "service string, m double")
     encoders = feats.fit_categories(rows.where("m < 499"), ["service"])
