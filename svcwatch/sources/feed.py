@@ -56,8 +56,10 @@ def parse_payload(feed: DataFrame, payload_col: str = "payload") -> DataFrame:
             "_is_object": F.json_object_keys(F.col(payload_col)).isNotNull(),
         }
     )
-    fields = {name: F.when(F.col("_is_object"), _convert(name, kind)) for name, kind in FIELD_TYPES.items()}
-    return parsed.withColumns(fields).drop("_p")
+    fields = [F.when(F.col("_is_object"), _convert(name, kind)).alias(name) for name, kind in FIELD_TYPES.items()]
+    # As rows of a generator, the fields are settled before any filter on them. Spark would
+    # otherwise move the filter below the parsing and parse the payload again for each field.
+    return parsed.drop(*FIELD_TYPES).select("*", F.inline(F.array(F.struct(*fields)))).drop("_p")
 
 
 def parse_json_events(feed: DataFrame) -> DataFrame:
