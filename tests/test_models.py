@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from svcwatch.models import features as feats
 from svcwatch.models.detector import Detector, MissingDetectorError, fit_forest_detector, fit_isolation_detector
 from svcwatch.models.isolation_forest import IsolationSettings, fit_isolation_forest
-from svcwatch.models.random_forest import ForestSettings, fit_random_forest
+from svcwatch.models.random_forest import ForestSettings, RandomForestModel, fit_random_forest
 from svcwatch.operators.configs import validate_run_configs
 from svcwatch.schemas import STACKED_SCORES_SCHEMA, WINDOW_MEASURES
 from svcwatch.session import new_work_dir
@@ -219,3 +221,20 @@ def test_rows_to_score_do_not_grow_with_the_number_of_categories(spark):
     found, numbers, sizes = feats.category_numbers(encoders, rows, ["service"])
     assert sizes == (499,) and len(numbers) == 1
     assert [r[0] for r in found.select(numbers[0]).collect()] == [*map(float, range(499)), -1.0]
+
+
+def test_a_large_forest_is_loaded_without_an_object_for_each_value(spark, windows):
+    inner, trees = 199, 300
+    node, is_inner = np.tile(np.arange(2 * inner + 1), trees), np.tile(np.arange(2 * inner + 1) < inner, trees)
+    columns = {"tree_id": np.repeat(np.arange(trees), 2 * inner + 1), "node_id": node, "feature": np.where(is_inner, node % 10, -1), "split": node / 7}
+    columns |= {"left": np.where(is_inner, 2 * node + 1, -1), "right": np.where(is_inner, 2 * node + 2, -1), "path": node / 400}
+    nodes, path = pd.DataFrame(columns), new_work_dir(spark, "large-forest")
+    encoders = feats.fit_categories(windows, ["service"])
+    forest = RandomForestModel(nodes, feats.vocabulary_sizes(encoders), ForestSettings())
+    Detector("random_forest", ("service",), WINDOW_MEASURES, 30, encoders, 0.5, forest=forest, settings=ForestSettings().__dict__).save(spark, path)
+    tracemalloc.start()
+    loaded = Detector.load(spark, path).forest.nodes
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    pd.testing.assert_frame_equal(loaded.sort_values(["tree_id", "node_id"], ignore_index=True), nodes)
+    assert peak < 200 * len(nodes)
