@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import gc
+import weakref
+
 from pyspark.sql import functions as F
 
+from svcwatch.models.detector import Detector
 from svcwatch.plans import experiments as exp
 from svcwatch.plans import telemetry_jobs as tj
 from svcwatch.session import new_work_dir
@@ -72,3 +76,23 @@ def test_study_is_extended_by_what_it_lacks(spark, sf0001):
     assert spark.read.parquet(f"{out}/predictions").count() == sum(r["test_windows"] for r in rows.values())
     again = exp.extend_study(spark, events, out, seeds=[42, 7], window_lengths=[60], base=small)
     assert again.filter("added").count() == 0 and again.count() == 8
+
+
+def test_study_does_not_hold_the_detectors_of_all_runs(spark, sf0001, monkeypatch):
+    fit, earlier, held = exp.fit_window_detectors, [], []
+
+    def watched(*args):
+        gc.collect()
+        held.append(sum(ref() is not None for ref in earlier))
+        detectors = fit(*args)
+        earlier.extend(weakref.ref(d) for d in detectors.values())
+        return detectors
+
+    monkeypatch.setattr(exp, "fit_window_detectors", watched)
+    out = new_work_dir(spark, "test-study-memory")
+    runs = exp.detection_study(spark, tj.labelled_events(spark, sf0001), out, seeds=[42, 7], window_lengths=[60], base=exp.ExperimentConfig(num_trees=5), parallelism=1)
+    assert held == [0, 0]
+    stored = {(r.seed, r.model): r.threshold for r in runs.filter("window_seconds = 60").collect()}
+    assert len(stored) == 4
+    for (seed, model), threshold in stored.items():
+        assert Detector.load(spark, f"{out}/detectors/window_60s/seed_{seed}/{model}").threshold == threshold
